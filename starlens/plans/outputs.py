@@ -50,3 +50,8 @@ def read_table_version(spark: SparkSession, out_dir: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version under {out_dir}")
     return spark.read.parquet(folder)
+
+
+def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> str:
+    """Write ``df`` as CSV files (with a header line by default) as a new committed version."""
+    return write_version(df, out_dir, "csv", header="true" if header else "false")

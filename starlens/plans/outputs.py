@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.ids import dense_rank_by
-from starlens.session import latest_version, write_version
+from starlens.session import commit_version, latest_version, new_version_folder, write_version
 
 
 def write_predictions(
@@ -55,3 +55,21 @@ def read_table_version(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> str:
     """Write ``df`` as CSV files (with a header line by default) as a new committed version."""
     return write_version(df, out_dir, "csv", header="true" if header else "false")
+
+
+def save_model(spark: SparkSession, model, out_dir: str) -> str:
+    """Save a fitted Spark ML model as a new committed version under ``out_dir``."""
+    folder = new_version_folder(out_dir)
+    model.save(folder)
+    commit_version(spark, folder)
+    return folder
+
+
+def load_model(spark: SparkSession, out_dir: str):
+    """Load the newest committed ALS model saved by :func:`save_model`."""
+    from pyspark.ml.recommendation import ALSModel
+
+    folder = latest_version(spark, out_dir)
+    if folder is None:
+        raise FileNotFoundError(f"no committed model under {out_dir}")
+    return ALSModel.load(folder)

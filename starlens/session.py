@@ -56,11 +56,21 @@ def _write_marker(spark: SparkSession, folder: str) -> None:
     out.close()
 
 
+def new_version_folder(out_dir: str) -> str:
+    """A fresh, not yet committed version folder name under ``out_dir``."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{out_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_version(spark: SparkSession, folder: str) -> None:
+    """Mark a fully written version folder as visible to readers."""
+    _write_marker(spark, folder)
+
+
 def write_version(df: DataFrame, out_dir: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new committed version under ``out_dir``; return its folder."""
     spark = df.sparkSession
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    folder = f"{out_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+    folder = new_version_folder(out_dir)
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in options.items():
         writer = writer.option(key, value)

@@ -62,6 +62,12 @@ def new_version_folder(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` carries the commit marker."""
+    fs, jpath, jvm = _jvm_fs(spark, folder)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER)))
+
+
 def commit_version(spark: SparkSession, folder: str) -> None:
     """Mark a fully written version folder as visible to readers."""
     _write_marker(spark, folder)

@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r',(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
 
 
+# The white-space characters of the regular-expression class \s.
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (spaces, tabs, line breaks).
+
+    The characters are those of the regular-expression class ``\\s``:
+    space, tab, line feed, vertical tab, form feed and carriage return.
+    """
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def csv_fields(line: Column) -> Column:
@@ -26,15 +34,26 @@ def csv_fields(line: Column) -> Column:
     Quotes around a field are removed and a doubled quote inside it stands
     for one quote. A trailing comma yields a final empty field.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.transform(raw_csv_fields(line), unquote_field)
+
+
+def raw_csv_fields(line: Column) -> Column:
+    """The untrimmed, still quoted fields of a CSV line, as an array.
+
+    Lines without a double quote are split at commas; only quoted lines run
+    the quote-aware pattern. Both are plain expressions, so the caller can
+    pick the fields it needs and stay in generated code.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
-    def unquote(field: Column) -> Column:
-        t = strip_ws(field)
-        quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-        inner = F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).otherwise(t)
 
-    return F.transform(raw, unquote)
+def unquote_field(field: Column) -> Column:
+    """Trim a raw CSV field and undo its quoting ("" inside stands for ")."""
+    t = strip_ws(field)
+    quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    inner = F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, inner).otherwise(t)
 
 
 def pair_bucket(salt: str, user: Column | str, item: Column | str, seed: int = 1) -> Column:

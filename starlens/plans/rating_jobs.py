@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators import evaluate as ev
 from starlens.operators import ids
+from starlens.operators import minhash
 from starlens.operators import neighbors as nb
 from starlens.operators import similarity as sim
 from starlens.operators import stats
@@ -375,3 +376,18 @@ def write_sorted_predictions(spark: SparkSession, tables_dir: str, out_dir: str
     target = out_dir or run_dir(spark, "write_sorted_predictions")
     folder = outputs.write_predictions(parts.predictions, target)
     return outputs.read_predictions(spark, folder)
+
+
+# ---------------------------------------------------------------- similar businesses
+
+def similar_businesses_minhash(spark: SparkSession, tables_dir: str, threshold: float = 0.4) -> DataFrame:
+    """Business pairs whose train reviewer sets overlap with Jaccard >= ``threshold``.
+
+    Candidates come from MinHash banding; each returned pair's Jaccard is
+    exact. Only businesses with at least 5 distinct train reviewers count.
+    """
+    _, train, _ = _split(spark, tables_dir)
+    pairs = minhash.similar_items(train.select(I, U), I, U, threshold=threshold)
+    return pairs.select(
+        F.col("a").alias("business_a"), F.col("b").alias("business_b"), "jaccard"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import csv_fields, strip_ws
+from starlens.functions.columns import raw_csv_fields, strip_ws, unquote_field
 from starlens.sources.tables import read_table
 
 HEADER = ("user_id", "business_id", "stars")
@@ -24,9 +24,12 @@ BAD_REASONS = ("field_count", "empty_id", "bad_stars")
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (blank, header, valid or a bad reason) and the parsed fields."""
-    fields = csv_fields(F.col("line"))
+    # Only the first three fields are needed, so they are unquoted one by
+    # one instead of mapping a lambda over the array, which keeps the whole
+    # parse inside generated code.
+    fields = raw_csv_fields(F.coalesce(F.col("line"), F.lit("")))
     n = F.size(F.col("_f"))
-    f0, f1, f2 = (F.get(F.col("_f"), i) for i in range(3))
+    f0, f1, f2 = (unquote_field(F.get(F.col("_f"), i)) for i in range(3))
     header = (n == 3) & (f0 == HEADER[0]) & (f1 == HEADER[1]) & (f2 == HEADER[2])
     blank = strip_ws(F.coalesce(F.col("line"), F.lit(""))) == ""
     kind: Column = (

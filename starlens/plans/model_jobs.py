@@ -254,6 +254,34 @@ def baseline_biases(spark: SparkSession, tables_dir: str, reg: float = 10.0) ->
     return bias_ops.fit_biases(train, reg=reg)
 
 
+def bias_baseline_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, reg: float = 10.0) -> DataFrame:
+    """Predict every distinct test pair by ``mu + b_u + b_i`` (a missing bias counts 0).
+
+    The biases are those of :func:`baseline_biases`; with ``out_dir`` the
+    evaluation report over all test rows is written there.
+    """
+    _, train, test = _split(spark, tables_dir)
+    biases = bias_ops.fit_biases(train, reg=reg)
+    mu = stats.global_mean(train).select("global_mean").scalar()
+    b_u = biases.where(F.col("kind") == "user").select(F.col("key").alias(U), F.col("bias").alias("_bu"))
+    b_i = biases.where(F.col("kind") == "business").select(F.col("key").alias(I), F.col("bias").alias("_bi"))
+    preds = (
+        stats.request_pairs(test)
+        .join(b_u, U, "left")
+        .join(b_i, I, "left")
+        .select(
+            U,
+            I,
+            (F.coalesce(mu, F.lit(0.0)) + F.coalesce(F.col("_bu"), F.lit(0.0)) + F.coalesce(F.col("_bi"), F.lit(0.0)))
+            .cast("double")
+            .alias("prediction"),
+        )
+    )
+    if out_dir is not None:
+        outputs.write_table(ev.evaluation_report(test, preds), f"{out_dir.rstrip('/')}/report")
+    return preds
+
+
 def item_cf_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int = 10, k: int = 50) -> DataFrame:
     """Each user's ``n`` best unrated businesses under the symmetric neighbourhood formula.
 

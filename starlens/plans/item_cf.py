@@ -19,6 +19,7 @@ from starlens.operators import neighbors as nb
 from starlens.operators import similarity as sim
 from starlens.operators import stats
 from starlens.operators.predict import neighbor_evidence, predict_with_fallback
+from starlens.session import checkpoint
 
 
 @dataclass
@@ -63,22 +64,24 @@ def item_cf_parts(
         train, fraction, seed, user=user, item=item
     )
     s = s.select(user, item, "stars")
-    means = stats.item_means(s, item)
+    # Tables read by several later steps are checkpointed once, so the plan
+    # does not recompute them per use and a lost executor costs one stage.
+    means = checkpoint(stats.item_means(s, item))
     overall = stats.global_mean(s)
     centered = stats.center_ratings(s, means, item)
     norms = stats.item_norms(centered, item)
-    cells = stats.user_item_sums(centered, user, item)
+    cells = checkpoint(stats.user_item_sums(centered, user, item))
 
     if strategy == "triangular":
         requested = test.select(item).distinct()
         right = cells.join(requested, item, "left_semi")
         dots = sim.co_rating_pairs(cells, right, user, item, target_rows)
         graph = sim.item_similarity(dots, norms, item)
-        neigh = nb.top_k_triangular(graph, k)
+        neigh = checkpoint(nb.top_k_triangular(graph, k))
         edges = nb.triangular_edges(neigh)
     else:
         graph = sim.full_similarity(cells, norms, user, item, target_rows)
-        neigh = nb.top_k_symmetric(graph, k)
+        neigh = checkpoint(nb.top_k_symmetric(graph, k))
         edges = nb.symmetric_edges(neigh)
 
     requests = stats.request_pairs(test, user, item)

@@ -26,7 +26,7 @@ from starlens.operators.predict import fallback_predictions
 from starlens.plans import outputs
 from starlens.plans.item_cf import item_cf_parts, run_user_cf
 from starlens.sources import rating_lines as rl
-from starlens.session import run_dir
+from starlens.session import checkpoint, run_dir
 from starlens.sources.tables import read_table
 
 U, I = "user_id", "business_id"
@@ -37,7 +37,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, tables_dir: str, on_bad: str = "drop") -> DataFrame:
-    return rl.parse_rating_lines(_lines(spark, tables_dir), on_bad=on_bad)
+    """Valid ratings, parsed once per job and checkpointed.
+
+    Every later step (means, samples, joins and the small actions that size
+    salts or read the global mean) then reads typed rows instead of parsing
+    the lines again. An input with fewer partitions than cores is spread
+    over all of them first; a large input keeps its own partitioning.
+    """
+    parsed = rl.parse_rating_lines(_lines(spark, tables_dir), on_bad=on_bad)
+    cores = spark.sparkContext.defaultParallelism
+    if parsed.rdd.getNumPartitions() < cores:
+        parsed = parsed.repartition(cores)
+    return checkpoint(parsed)
 
 
 def _split(spark, tables_dir, on_bad="drop"):

@@ -38,9 +38,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the checkpoint folder and cut its lineage."""
+    """Materialise ``df`` reliably in the checkpoint folder and cut its lineage.
+
+    An eager checkpoint runs one job that computes the rows and a second one
+    that writes them. Persisting ``df`` for that moment lets the write read
+    the computed blocks (spilling to disk when memory is short) instead of
+    running the plan a second time.
+    """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def _jvm_fs(spark: SparkSession, path: str):

@@ -24,32 +24,41 @@ BAD_REASONS = ("field_count", "empty_id", "bad_stars")
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (blank, header, valid or a bad reason) and the parsed fields."""
-    # Only the first three fields are needed, so they are unquoted one by
-    # one instead of mapping a lambda over the array, which keeps the whole
-    # parse inside generated code.
-    fields = raw_csv_fields(F.coalesce(F.col("line"), F.lit("")))
-    n = F.size(F.col("_f"))
-    f0, f1, f2 = (unquote_field(F.get(F.col("_f"), i)) for i in range(3))
+    line = F.coalesce(F.col("line"), F.lit(""))
+    raw = F.col("_raw")
+    # Only the first three fields are needed, so they are unquoted one by one
+    # instead of mapping a lambda over the array (which would leave generated
+    # code). They are produced by a one-row ``inline``: a filter on ``kind``
+    # cannot be pushed below it, so each line is split and trimmed once rather
+    # than once per condition that reads a field.
+    fields = F.struct(
+        F.size(raw).alias("_n"),
+        *[unquote_field(F.get(raw, i)).alias(f"_f{i}") for i in range(3)],
+        (strip_ws(line) == "").alias("_blank"),
+    )
+    split = lines.withColumn("_raw", raw_csv_fields(line)).select(
+        *lines.columns, F.inline(F.array(fields))
+    )
+    n, f0, f1, f2 = (F.col(c) for c in ("_n", "_f0", "_f1", "_f2"))
     header = (n == 3) & (f0 == HEADER[0]) & (f1 == HEADER[1]) & (f2 == HEADER[2])
-    blank = strip_ws(F.coalesce(F.col("line"), F.lit(""))) == ""
     kind: Column = (
-        F.when(blank, "blank")
+        F.when(F.col("_blank"), "blank")
         .when(header, "header")
         .when(n != 3, "field_count")
         .when((f0 == "") | (f1 == ""), "empty_id")
         .when(~f2.rlike(_DECIMAL), "bad_stars")
         .otherwise("valid")
     )
+    valid = F.col("kind") == "valid"
     return (
-        lines.withColumn("_f", fields)
-        .withColumn("kind", kind)
-        .withColumn("user_id", F.when(F.col("kind") == "valid", f0))
-        .withColumn("business_id", F.when(F.col("kind") == "valid", f1))
-        .withColumn("stars", F.when(F.col("kind") == "valid", f2.cast("double")))
+        split.withColumn("kind", kind)
+        .withColumn("user_id", F.when(valid, f0))
+        .withColumn("business_id", F.when(valid, f1))
+        .withColumn("stars", F.when(valid, f2.cast("double")))
         .withColumn(
             "set", F.when(F.col("file").startswith("train/"), "train").otherwise("test")
         )
-        .drop("_f")
+        .drop("_n", "_f0", "_f1", "_f2", "_blank")
     )
 
 

@@ -11,6 +11,8 @@ Each public function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -178,13 +180,15 @@ GRID_RANKS = (2, 5, 10)
 GRID_REGS = (0.05, 0.223, 1.0)
 
 
-def als_parameter_search(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+def als_parameter_search(spark: SparkSession, tables_dir: str, folds: int = 3, parallelism: int = 3) -> DataFrame:
     """Cross-validated RMSE for every (rank, regularisation) of the grid.
 
     Folds come from a hash of the user-business pair (salt ``fold``), so a
-    pair's repeats stay in one fold. Each fit runs distributed; the grid
-    loop only launches the 27 fits and collects nothing but one
-    ``(sum of squares, count)`` row per fit.
+    pair's repeats stay in one fold. Every fit runs distributed; up to
+    ``parallelism`` fits are submitted at once (as Spark ML's cross-validator
+    does), each is scored on its held-out fold right away into one
+    ``(count, sum of squares)`` row, and its cached factors are released
+    before the next fit, so memory holds only the fits in flight.
     """
     ratings, train, _ = _split(spark, tables_dir)
     index = checkpoint(ids.build_id_index(ratings))
@@ -192,30 +196,30 @@ def als_parameter_search(spark: SparkSession, tables_dir: str, folds: int = 3) -
     enc = checkpoint(
         ids.encode_ids(with_fold, index, _CODES).select("user_idx", "business_idx", "stars", "fold")
     )
-    results = []
-    for rank in GRID_RANKS:
-        for reg in GRID_REGS:
-            parts = []
-            for f in range(folds):
-                model = _fit(spark, enc.where(F.col("fold") != f), rank=rank, reg=reg)
-                scored = als.predict_als(model, enc.where(F.col("fold") == f))
-                err = F.col("stars") - F.col("prediction")
-                parts.append(scored.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse")))
-            total = parts[0]
-            for p in parts[1:]:
-                total = total.unionByName(p)
-            results.append(
-                total.agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).select(
-                    F.lit(rank).cast("int").alias("rank"),
-                    F.lit(reg).cast("double").alias("reg_param"),
-                    F.col("n").cast("bigint").alias("n_scored"),
-                    F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                )
-            )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return checkpoint(out)
+
+    def score(task):
+        rank, reg, f = task
+        model = _fit(spark, enc.where(F.col("fold") != f), rank=rank, reg=reg)
+        scored = als.predict_als(model, enc.where(F.col("fold") == f))
+        err = F.col("stars") - F.col("prediction")
+        row = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse")).first()
+        model.userFactors.unpersist()
+        model.itemFactors.unpersist()
+        return rank, reg, row["n"], row["sse"]
+
+    tasks = [(rank, reg, f) for rank in GRID_RANKS for reg in GRID_REGS for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(score, tasks))
+    totals: dict[tuple[int, float], list[float]] = {}
+    for rank, reg, n, sse in scores:
+        acc = totals.setdefault((rank, reg), [0, 0.0])
+        acc[0] += n
+        acc[1] += sse or 0.0
+    rows = [
+        (rank, float(reg), int(n), (sse / n) ** 0.5 if n else None)
+        for (rank, reg), (n, sse) in sorted(totals.items())
+    ]
+    return spark.createDataFrame(rows, "rank int, reg_param double, n_scored bigint, rmse double")
 
 
 def implicit_signals(spark: SparkSession, tables_dir: str) -> DataFrame:

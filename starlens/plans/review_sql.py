@@ -1,7 +1,7 @@
 """Reference SQL for review-table jobs, as a second statement of what they return.
 
 Each constant is a complete query over tables registered under their own
-names (``reviews``, ``tips``, ``businesses``, ``checkins``) in an SQL engine
+names (``reviews``, ``tips``, ``businesses``, ``users``) in an SQL engine
 with window functions; the tests run them with DuckDB over the same Parquet
 files and compare with the Spark jobs. Timestamps are turned into UTC wall
 time before days or months are taken.
@@ -70,3 +70,61 @@ DEDUPE_TIPS_SQL = """
 SELECT user_id, business_id, text, date, compliment_count, count(*) AS n_copies
 FROM tips GROUP BY user_id, business_id, text, date, compliment_count
 """
+
+USER_RATING_SUMMARY_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE}
+SELECT user_id,
+       count(*) AS n_reviews,
+       count(DISTINCT business_id) AS n_businesses,
+       avg(stars) AS mean_stars,
+       stddev_samp(stars) AS stddev_stars,
+       min(date) AS first_date,
+       max(date) AS last_date
+FROM clean GROUP BY user_id
+"""
+
+LATEST_RATING_PER_PAIR_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id, business_id ORDER BY date DESC, review_id DESC) AS k,
+           count(*) OVER (PARTITION BY user_id, business_id) AS n_reviews
+    FROM clean
+)
+SELECT user_id, business_id, review_id, stars, date, n_reviews FROM latest WHERE k = 1
+"""
+
+# A run of white space inside a city name (the same characters as above).
+_WS_RUN = "('[' || chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ']+')"
+
+REVIEW_ROLLUP_CITY_YEAR_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+located AS (
+    SELECT lower(regexp_replace(trim(b.city, {_WS}), {_WS_RUN}, ' ', 'g')) AS city_key,
+           CAST(extract(year FROM timezone('UTC', c.date)) AS INTEGER) AS year,
+           c.stars
+    FROM clean c JOIN businesses b ON c.business_id = b.business_id
+)
+SELECT CASE grouping(city_key, year) WHEN 0 THEN 'city_year' WHEN 1 THEN 'city' ELSE 'all' END AS level,
+       city_key, year, count(*) AS n_reviews, avg(stars) AS mean_stars
+FROM located GROUP BY ROLLUP (city_key, year)
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH sides AS (
+    SELECT 'reviews' AS source, 'user' AS side, user_id AS id FROM reviews
+    UNION ALL SELECT 'reviews', 'business', business_id FROM reviews
+    UNION ALL SELECT 'tips', 'user', user_id FROM tips
+    UNION ALL SELECT 'tips', 'business', business_id FROM tips
+),
+known AS (
+    SELECT 'user' AS side, user_id AS id FROM users
+    UNION ALL SELECT 'business', business_id FROM businesses
+),
+missing AS (
+    SELECT s.* FROM sides s
+    WHERE s.id IS NULL OR NOT EXISTS (SELECT 1 FROM known k WHERE k.side = s.side AND k.id = s.id)
+),
+grid AS (
+    SELECT * FROM (VALUES ('reviews', 'user'), ('reviews', 'business'), ('tips', 'user'), ('tips', 'business')) AS g(source, side)
+)
+SELECT g.source, g.side, count(m.source) AS n_rows, count(DISTINCT m.id) AS n_ids
+FROM grid g LEFT JOIN missing m ON g.source = m.source AND g.side = m.side
+GROUP BY g.source, g.side
+"""

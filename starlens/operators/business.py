@@ -64,9 +64,14 @@ def explode_checkins(checkins: DataFrame) -> DataFrame:
     def part(start: int, length: int):
         return F.substring(F.col("_t"), start, length).cast("int")
 
-    ts = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-        F.substring(F.col("_t"), 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
+    # make_timestamp reads a seconds value of 60 as the next minute; such a
+    # token is not a valid time, so it is rejected first.
+    ts = F.when(
+        part(18, 2) < 60,
+        F.try_make_timestamp(
+            part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+            F.substring(F.col("_t"), 18, 2).cast("decimal(16,6)"), F.lit("UTC"),
+        ),
     )
     return t.select("business_id", ts.alias("checkin_time")).where(
         F.col("checkin_time").isNotNull()

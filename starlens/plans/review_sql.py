@@ -128,3 +128,35 @@ SELECT g.source, g.side, count(m.source) AS n_rows, count(DISTINCT m.id) AS n_id
 FROM grid g LEFT JOIN missing m ON g.source = m.source AND g.side = m.side
 GROUP BY g.source, g.side
 """
+
+# Check-in tokens: the packed string split at commas, trimmed, kept when it is
+# a valid 'YYYY-MM-DD HH:MM:SS' time (read as UTC).
+CHECKIN_TIMES_CTE = f"""
+tokens AS (
+    SELECT business_id, trim(token, {_WS}) AS t
+    FROM (SELECT business_id, unnest(string_split(date, ',')) AS token FROM checkins)
+),
+checkin_times AS (
+    SELECT business_id, try_strptime(t, '%Y-%m-%d %H:%M:%S') AS checkin_time
+    FROM tokens
+    WHERE regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+)
+"""
+
+EXPLODE_CHECKINS_SQL = f"""WITH {CHECKIN_TIMES_CTE}
+SELECT business_id, checkin_time FROM checkin_times WHERE checkin_time IS NOT NULL
+"""
+
+TIPS_AND_REVIEWS_PER_BUSINESS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE}, {CHECKIN_TIMES_CTE},
+r AS (SELECT business_id, count(*) AS n FROM clean GROUP BY 1),
+t AS (SELECT business_id, count(*) AS n FROM (SELECT DISTINCT * FROM tips) GROUP BY 1),
+c AS (SELECT business_id, count(*) AS n FROM checkin_times WHERE checkin_time IS NOT NULL GROUP BY 1)
+SELECT b.business_id,
+       coalesce(r.n, 0) AS n_reviews,
+       coalesce(t.n, 0) AS n_tips,
+       coalesce(c.n, 0) AS n_checkins
+FROM businesses b
+LEFT JOIN r ON b.business_id = r.business_id
+LEFT JOIN t ON b.business_id = t.business_id
+LEFT JOIN c ON b.business_id = c.business_id
+"""

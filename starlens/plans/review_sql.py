@@ -160,3 +160,47 @@ LEFT JOIN r ON b.business_id = r.business_id
 LEFT JOIN t ON b.business_id = t.business_id
 LEFT JOIN c ON b.business_id = c.business_id
 """
+
+BUSINESS_CATEGORIES_SQL = f"""
+SELECT DISTINCT business_id, category FROM (
+    SELECT business_id, trim(unnest(string_split(categories, ',')), {_WS}) AS category
+    FROM businesses WHERE categories IS NOT NULL
+) WHERE category <> ''
+"""
+
+CATEGORY_RATING_SUMMARY_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+cats AS ({BUSINESS_CATEGORIES_SQL}),
+per AS (SELECT business_id, count(*) AS n, sum(stars) AS s FROM clean GROUP BY 1)
+SELECT category,
+       count(*) AS n_businesses,
+       coalesce(sum(per.n), 0) AS n_reviews,
+       CASE WHEN coalesce(sum(per.n), 0) > 0 THEN sum(per.s) / sum(per.n) END AS mean_stars
+FROM cats LEFT JOIN per ON cats.business_id = per.business_id
+GROUP BY category
+"""
+
+CHECKIN_HOUR_OF_WEEK_SQL = f"""WITH {CHECKIN_TIMES_CTE},
+cells AS (
+    SELECT CAST(isodow(checkin_time) AS INTEGER) AS day_of_week, CAST(hour(checkin_time) AS INTEGER) AS hour,
+           count(*) AS n
+    FROM checkin_times WHERE checkin_time IS NOT NULL GROUP BY 1, 2
+),
+grid AS (
+    SELECT CAST(d AS INTEGER) AS day_of_week, CAST(h AS INTEGER) AS hour
+    FROM range(1, 8) AS days(d), range(0, 24) AS hours(h)
+)
+SELECT g.day_of_week, g.hour, coalesce(c.n, 0) AS n_checkins
+FROM grid g LEFT JOIN cells c ON g.day_of_week = c.day_of_week AND g.hour = c.hour
+"""
+
+REVIEW_LENGTH_BY_STARS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+texts AS (
+    SELECT c.stars, trim(r.text, {_WS}) AS t
+    FROM clean c JOIN (SELECT review_id, text FROM ranked WHERE rn = 1) r ON c.review_id = r.review_id
+)
+SELECT stars,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE t IS NOT NULL AND t <> '') AS n_with_text,
+       avg(length(t)) FILTER (WHERE t IS NOT NULL AND t <> '') AS mean_chars
+FROM texts GROUP BY stars
+"""

@@ -204,3 +204,46 @@ SELECT stars,
        avg(length(t)) FILTER (WHERE t IS NOT NULL AND t <> '') AS mean_chars
 FROM texts GROUP BY stars
 """
+
+NORMALIZE_BUSINESS_LOCATIONS_SQL = f"""
+SELECT business_id,
+       lower(regexp_replace(trim(city, {_WS}), {_WS_RUN}, ' ', 'g')) AS city_key,
+       upper(trim(state, {_WS})) AS state,
+       CASE WHEN trim(postal_code, {_WS}) = '' THEN NULL ELSE trim(postal_code, {_WS}) END AS postal_code,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR (latitude = 0 AND longitude = 0) THEN NULL
+            ELSE latitude END AS latitude,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR (latitude = 0 AND longitude = 0) THEN NULL
+            ELSE longitude END AS longitude
+FROM businesses
+"""
+
+FRIEND_EDGES_SQL = """
+WITH links AS (
+    SELECT DISTINCT u.user_id AS src, f.friend AS dst
+    FROM users u, unnest(u.friends) AS f(friend)
+    WHERE f.friend IS NOT NULL AND f.friend <> u.user_id
+      AND f.friend IN (SELECT user_id FROM users)
+)
+SELECT least(src, dst) AS user_a, greatest(src, dst) AS user_b, count(*) = 2 AS mutual
+FROM links GROUP BY 1, 2
+"""
+
+REVIEW_EDIT_HISTORY_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM reviews),
+ordered AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY review_id
+               ORDER BY date ASC NULLS FIRST, stars ASC NULLS FIRST, text ASC NULLS FIRST) AS first_k,
+           row_number() OVER (PARTITION BY review_id
+               ORDER BY date DESC NULLS LAST, stars DESC NULLS LAST, text DESC NULLS LAST) AS last_k,
+           count(*) OVER (PARTITION BY review_id) AS n_versions
+    FROM versions
+)
+SELECT review_id,
+       max(n_versions) AS n_versions,
+       min(date) AS first_date,
+       max(date) AS last_date,
+       max(CASE WHEN first_k = 1 THEN stars END) AS first_stars,
+       max(CASE WHEN last_k = 1 THEN stars END) AS last_stars
+FROM ordered GROUP BY review_id HAVING max(n_versions) >= 2
+"""

@@ -247,3 +247,49 @@ SELECT review_id,
        max(CASE WHEN last_k = 1 THEN stars END) AS last_stars
 FROM ordered GROUP BY review_id HAVING max(n_versions) >= 2
 """
+
+TOP_BUSINESSES_PER_CITY_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+per AS (
+    SELECT c.business_id,
+           lower(regexp_replace(trim(b.city, {_WS}), {_WS_RUN}, ' ', 'g')) AS city_key,
+           count(*) AS n_reviews, sum(c.stars) / count(*) AS mean_stars
+    FROM clean c JOIN businesses b ON c.business_id = b.business_id
+    GROUP BY c.business_id, b.city
+),
+ranked_b AS (
+    SELECT *, row_number() OVER (PARTITION BY city_key
+        ORDER BY n_reviews DESC, mean_stars DESC, business_id ASC) AS rank
+    FROM per
+)
+SELECT city_key, CAST(rank AS INTEGER) AS rank, business_id, n_reviews, mean_stars
+FROM ranked_b WHERE rank <= 10
+"""
+
+ELITE_VS_REGULAR_STARS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+grouped AS (
+    SELECT CASE
+               WHEN u.user_id IS NULL THEN 'unknown'
+               WHEN list_contains(coalesce(u.elite, []), CAST(extract(year FROM timezone('UTC', c.date)) AS INTEGER))
+                   THEN 'elite'
+               ELSE 'regular'
+           END AS "group",
+           c.stars
+    FROM clean c LEFT JOIN users u ON c.user_id = u.user_id
+),
+names AS (SELECT * FROM (VALUES ('elite'), ('regular'), ('unknown')) AS t("group"))
+SELECT n."group", count(g.stars) AS n_reviews, avg(g.stars) AS mean_stars
+FROM names n LEFT JOIN grouped g ON n."group" = g."group"
+GROUP BY n."group"
+"""
+
+BUSINESS_TRAILING_YEAR_RATING_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+monthly AS (
+    SELECT business_id, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS month,
+           count(*) AS n, sum(stars) AS s
+    FROM clean GROUP BY 1, 2
+)
+SELECT m.business_id, m.month, sum(p.n) AS n_12m, sum(p.s) / sum(p.n) AS mean_12m
+FROM monthly m JOIN monthly p
+  ON p.business_id = m.business_id AND p.month <= m.month AND p.month > m.month - INTERVAL 12 MONTH
+GROUP BY m.business_id, m.month
+"""

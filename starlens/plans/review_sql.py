@@ -293,3 +293,28 @@ FROM monthly m JOIN monthly p
   ON p.business_id = m.business_id AND p.month <= m.month AND p.month > m.month - INTERVAL 12 MONTH
 GROUP BY m.business_id, m.month
 """
+
+# Tables the streaming jobs maintain, stated over the whole delivered input.
+
+STREAM_ITEM_MEANS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE}
+SELECT business_id, count(*) AS n_reviews, avg(stars) AS item_mean FROM clean GROUP BY business_id
+"""
+
+STREAM_DAILY_REVIEW_COUNTS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE}
+SELECT business_id, CAST(timezone('UTC', date) AS DATE) AS day, count(*) AS n_reviews, avg(stars) AS mean_stars
+FROM clean GROUP BY 1, 2
+"""
+
+STREAM_TRENDING_BUSINESSES_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+days AS (SELECT business_id, CAST(timezone('UTC', date) AS DATE) AS day FROM clean),
+windows AS (
+    SELECT business_id, CAST(day - CAST(k AS INTEGER) AS TIMESTAMP) AS window_start
+    FROM days, range(0, 7) AS offsets(k)
+),
+counts AS (SELECT window_start, business_id, count(*) AS n_reviews FROM windows GROUP BY 1, 2),
+ranked_w AS (
+    SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n_reviews DESC, business_id ASC) AS rank
+    FROM counts
+)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, business_id, n_reviews FROM ranked_w WHERE rank <= 5
+"""

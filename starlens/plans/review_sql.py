@@ -318,3 +318,22 @@ ranked_w AS (
 )
 SELECT window_start, CAST(rank AS INTEGER) AS rank, business_id, n_reviews FROM ranked_w WHERE rank <= 5
 """
+
+STREAM_USER_SESSIONS_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE},
+events AS (
+    SELECT user_id, date FROM clean
+    UNION ALL
+    SELECT trim(user_id, {_WS}) AS user_id, date FROM (SELECT DISTINCT * FROM tips) WHERE date IS NOT NULL
+),
+marked AS (
+    SELECT user_id, date,
+           CASE WHEN lag(date) OVER w IS NULL OR date - lag(date) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY date)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY date ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM marked
+)
+SELECT user_id, min(date) AS session_start, max(date) AS session_end, count(*) AS n_events
+FROM numbered GROUP BY user_id, session_no
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starlens.llm import exact_dedup
+from starlens.llm import exact_dedup, language, licenses, packing
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,23 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents repeat another document's text, and which row of each group stays."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return docs.select("doc_id", licenses.scan_licenses().alias("found")).select("doc_id", "found.*")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.train(docs.where(~F.col("held_out")))
+    predicted = docs.select("doc_id", "held_out", language.identify(docs, model).alias("found"))
+    return predicted.select("doc_id", "held_out", "found.*")

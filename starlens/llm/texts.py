@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -115,3 +116,26 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix((sums[ends] - sums[begins]) * down[begins])
     text_starts = np.cumsum([0, *(len(p) + 1 for p in parts)])
     return hashes, np.searchsorted(begins, text_starts)
+
+
+def text_udf(work: Callable[[list], dict], columns: dict[str, str], max_chars: int = 2_000_000):
+    """A column function that turns a text column into a struct of ``columns``.
+
+    ``work`` gets a list of texts (None for null) of about ``max_chars``
+    characters together and returns a list or array per column.
+    """
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        parts, values = [], texts.tolist()
+        cuts, size = [0], 0
+        for i, text in enumerate(values):
+            size += len(text or "")
+            if size > max_chars:
+                cuts.append(i + 1)
+                size = 0
+        for start, end in zip(cuts, [*cuts[1:], len(values)]):
+            if end > start:
+                parts.append(pd.DataFrame(work(values[start:end]), columns=list(columns)))
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=list(columns))
+
+    return F.pandas_udf(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import exact_dedup, language, licenses, packing
+from starlens.llm import decontaminate, exact_dedup, language, licenses, packing, personal_data
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train(docs.where(~F.col("held_out")))
     predicted = docs.select("doc_id", "held_out", language.identify(docs, model).alias("found"))
     return predicted.select("doc_id", "held_out", "found.*")
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is taken from benchmark items."""
+    return decontaminate.benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, tables_dir, "documents"))

@@ -40,6 +40,15 @@ def words(text: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, text``: ``row`` tells texts apart even where doc_id is null or repeated.
+
+    It is computed from the row itself, so a recomputed task gives the same
+    key; rows equal in both columns share it, and share their results.
+    """
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"), "doc_id", "text")
+
+
 def spaced_words(text: str | None) -> bytes:
     """The words of ``text`` as UTF-8, each with one space on either side."""
     found = (text or "").encode("utf-8", "surrogatepass").lower().translate(_TO_SPACE).split()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import decontaminate, exact_dedup, language, licenses, packing, personal_data
+from starlens.llm import decontaminate, exact_dedup, language, licenses, near_dedup, packing, personal_data, secrets, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +45,30 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share most of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of low quality, toxicity, and toxicity in otherwise good prose, for every document.
+
+    The last category is what a quality filter would leave in the corpus.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").select(
+        "text",
+        (1 - F.col("quality")).cast("int").alias("low_quality"),
+        F.col("toxic").cast("int").alias("toxic"),
+        (F.col("toxic") * F.col("quality")).cast("int").alias("toxic_prose"),
+    )
+    chain = toxicity.train(labelled, ["low_quality", "toxic", "toxic_prose"])
+    rated = docs.select("doc_id", toxicity.rate_toxicity(docs, chain).alias("p"))
+    return rated.select("doc_id", "p.*", (F.col("p.toxic") >= chain.thresholds[1]).alias("is_toxic"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    return secrets.find_secrets(_table(spark, tables_dir, "documents"))

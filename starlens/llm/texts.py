@@ -108,9 +108,11 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: list[str | None], first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and where each text's words start (one more entry than texts).
 
+    With ``first``, only that many bytes of each word count.
+
     A word's hash is a polynomial over its bytes, taken as a difference of
     running sums, so a whole slice of texts is hashed without a loop.
     """
@@ -119,6 +121,8 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], data != 32, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     begins, ends = edges[::2], edges[1::2]
+    if first:
+        ends = np.minimum(ends, begins + first)
     up, down = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 # One CSV field after its leading comma: a double-quoted field (with "" as an
 # escaped quote) followed by a comma or the end of the line, or else any run
 # of non-commas. The line gets a comma in front, so every match is non-empty.
-_CSV_FIELD = r',(\s*"(?:[^"]|"")*"\s*(?=,|$)|[^,]*)'
+# Possessive repeats keep long quoted fields from exhausting the stack.
+_CSV_FIELD = r',(\s*"[^"]*+(?:""[^"]*+)*+"\s*(?=,|$)|[^,]*)'
 
 
 # The white-space characters of the regular-expression class \s.
@@ -49,11 +50,11 @@ def raw_csv_fields(line: Column) -> Column:
 
 
 def unquote_field(field: Column) -> Column:
-    """Trim a raw CSV field and undo its quoting ("" inside stands for ")."""
+    """Undo a raw CSV field's quoting ("" inside stands for ") and trim it, inside the quotes too."""
     t = strip_ws(field)
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     inner = F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(t)
+    return F.when(quoted, strip_ws(inner)).otherwise(t)
 
 
 def pair_bucket(salt: str, user: Column | str, item: Column | str, seed: int = 1) -> Column:

@@ -8,6 +8,8 @@ so the plan stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each node's connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -85,16 +87,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     node of huge degree is combined map-side rather than sent to one task.
     """
     e = checkpoint(_canonical(edges))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = checkpoint(_canonical(_small_star(_large_star(e))))
         changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(
             nxt, ["u", "v"], "left_anti"
         ).limit(1).count()
         e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every non-root node v has one edge (root, v), root < v.
     root = e.groupBy("v").agg(F.min("u").alias("component"))
     return (
@@ -109,7 +108,6 @@ def pagerank(
     links: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
     checkpoint_every: int = 1,
 ) -> DataFrame:
     """``node, rank`` by power iteration on ``links (src, dst)``, ranks summing to 1.
@@ -134,7 +132,7 @@ def pagerank(
     dangling = rank.where(F.col("outdeg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
     held = None
-    for it in range(1, max_iter + 1):
+    for it in count(1):
         contrib = (
             weighted.join(rank.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))

@@ -1,11 +1,10 @@
 """Skew-safe equi-joins.
 
 A join key that holds a large share of the rows (one very active user, one
-very popular business) would put all of its output into one task. The
-helpers here find such hot keys from per-key row counts, split the hot key's
-rows on the heavy side into several salted sub-keys and copy the light side's
-rows of that key to every salt, so the key's work spreads over many tasks
-while the result stays exactly the same.
+very popular business) would put all of its output into one task. The join
+here counts both sides' rows per key and deals the rows of a hot key on each
+side into parts, so that every pair of parts gives a bounded number of output
+rows. Each pair of parts is joined on its own; the result stays the same.
 """
 
 from __future__ import annotations
@@ -13,38 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest hot-key table that is shipped to every executor; above it the salt
-# table is joined by a shuffle instead.
-BROADCAST_HOT_KEYS = 200_000
-_SALT = "_salt"
-_NSALT = "_n_salt"
 
+def hot_key_parts(heavy: DataFrame, light: DataFrame, keys: list[str], target_rows: int) -> DataFrame:
+    """``keys, _heavy_parts, _light_parts`` for keys with over ``target_rows`` output rows.
 
-def hot_key_salts(
-    heavy: DataFrame,
-    light: DataFrame,
-    keys: list[str],
-    target_rows: int,
-    max_salts: int = 512,
-) -> DataFrame:
-    """Keys whose join output exceeds ``target_rows``, with a salt count each.
-
-    The output of key ``k`` is ``n_heavy(k) * n_light(k)`` rows; the key gets
-    ``ceil(output / target_rows)`` salts, at most ``max_salts`` and at most
-    ``n_heavy(k)``. The table holds one row per hot key only.
+    A key's output is ``n_heavy * n_light`` rows. Parts hold at most the square
+    root of ``target_rows`` rows on either side, however large the key is.
     """
+    side = float(target_rows) ** 0.5
     h = heavy.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nh"))
     lt = light.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
-    out = F.col("_nh") * F.col("_nl")
-    n = F.least(
-        F.ceil(out / F.lit(float(target_rows))),
-        F.lit(max_salts),
-        F.col("_nh"),
-    ).cast("int")
     return (
         h.join(lt, keys)
-        .where(out > F.lit(target_rows))
-        .select(*keys, n.alias(_NSALT))
+        .where(F.col("_nh").cast("double") * F.col("_nl") > target_rows)
+        .select(*keys, F.ceil(F.col("_nh") / side).alias("_heavy_parts"), F.ceil(F.col("_nl") / side).alias("_light_parts"))
     )
 
 
@@ -54,34 +35,28 @@ def salted_join(
     keys: list[str],
     condition: Column | None = None,
     target_rows: int = 5_000_000,
-    max_salts: int = 512,
 ) -> DataFrame:
-    """Inner join of ``heavy`` and ``light`` on ``keys`` that splits hot keys.
+    """Inner join of ``heavy`` and ``light`` on ``keys`` that splits hot keys on both sides.
 
     ``condition`` is an extra residual predicate over the joined columns (the
-    two sides must not share column names other than ``keys``). Non-hot keys
-    join as usual with salt 0; only hot keys are copied, so the light side
-    grows by at most the salt counts of the hot keys.
+    two sides must not share column names other than ``keys``). Rows of other
+    keys are not copied.
     """
-    salts = hot_key_salts(heavy, light, keys, target_rows, max_salts)
-    n_hot = salts.count()
-    if n_hot == 0:
-        joined = heavy.join(light, keys)
-        return joined.where(condition) if condition is not None else joined
-
-    salts_side = F.broadcast(salts) if n_hot <= BROADCAST_HOT_KEYS else salts
-    n_salt = F.coalesce(F.col(_NSALT), F.lit(1))
-    # A deterministic salt from the row's own values keeps retries stable.
-    row_hash = F.xxhash64(*[F.col(c) for c in heavy.columns])
-    h = (
-        heavy.join(salts_side, keys, "left")
-        .withColumn(_SALT, F.pmod(row_hash, n_salt).cast("int"))
-        .drop(_NSALT)
-    )
-    lt = (
-        light.join(salts_side, keys, "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salt - 1)))
-        .drop(_NSALT)
-    )
-    joined = h.join(lt, keys + [_SALT]).drop(_SALT)
+    hot = hot_key_parts(heavy, light, keys, target_rows)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The part follows from the row's own values, which keeps retries stable.
+        row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+        parts = {c: F.coalesce(F.col(c), F.lit(1)) for c in (own, other)}
+        return (
+            rows.join(hot, keys, "left")
+            .withColumn(f"{own}_no", F.pmod(row_hash, parts[own]))
+            .withColumn(f"{other}_no", F.explode(F.sequence(F.lit(0).cast("long"), parts[other] - 1)))
+            .drop(own, other)
+        )
+
+    numbers = ["_heavy_parts_no", "_light_parts_no"]
+    joined = dealt(heavy, "_heavy_parts", "_light_parts").join(
+        dealt(light, "_light_parts", "_heavy_parts"), keys + numbers
+    ).drop(*numbers)
     return joined.where(condition) if condition is not None else joined

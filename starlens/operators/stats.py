@@ -57,11 +57,13 @@ def center_ratings(ratings: DataFrame, means: DataFrame, item: str = "business_i
     )
 
 
-def item_norms(centered: DataFrame, item: str = "business_id") -> DataFrame:
-    """``item, norm``: L2 norm of an item's deviations over all its rows."""
-    return centered.groupBy(item).agg(
-        F.sqrt(F.sum(F.col("deviation") * F.col("deviation"))).alias("norm")
-    )
+def item_norms(ratings: DataFrame, item: str = "business_id") -> DataFrame:
+    """``item, norm``: L2 norm of an item's deviations from its mean over all its rows.
+
+    The squared norm is the variance times the number of rows, so no mean has
+    to be joined, and equal ratings give exactly 0.
+    """
+    return ratings.groupBy(item).agg(F.sqrt(F.var_pop("stars") * F.count("stars")).alias("norm"))
 
 
 def item_request_counts(test: DataFrame, item: str = "business_id") -> DataFrame:
@@ -74,12 +76,16 @@ def request_pairs(test: DataFrame, user: str = "user_id", item: str = "business_
     return test.groupBy(user, item).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def user_item_sums(centered: DataFrame, user: str = "user_id", item: str = "business_id") -> DataFrame:
-    """Collapse a user's repeated rows of one item: ``cnt`` rows, ``sum_dev`` deviations.
+def user_item_sums(
+    ratings: DataFrame, means: DataFrame, user: str = "user_id", item: str = "business_id"
+) -> DataFrame:
+    """Collapse a user's repeated rows of one item: ``cnt`` rows, ``sum_dev`` deviations from its mean.
 
     Sums over row pairs factor through these totals, so later pair joins run
-    on distinct user-item cells instead of raw rows.
+    on distinct user-item cells instead of raw rows. The means are joined last:
+    nothing groups by item afterwards, so a popular item's rows can be split.
     """
-    return centered.groupBy(user, item).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("deviation").alias("sum_dev")
+    sums = ratings.groupBy(user, item).agg(F.count(F.lit(1)).alias("cnt"), F.sum("stars").alias("_sum"))
+    return sums.join(means.select(item, "item_mean"), item).select(
+        user, item, "cnt", (F.col("_sum") - F.col("cnt") * F.col("item_mean")).alias("sum_dev")
     )

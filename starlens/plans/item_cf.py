@@ -69,8 +69,8 @@ def item_cf_parts(
     means = checkpoint(stats.item_means(s, item))
     overall = stats.global_mean(s)
     centered = stats.center_ratings(s, means, item)
-    norms = stats.item_norms(centered, item)
-    cells = checkpoint(stats.user_item_sums(centered, user, item))
+    norms = stats.item_norms(s, item)
+    cells = checkpoint(stats.user_item_sums(s, means, user, item))
 
     if strategy == "triangular":
         requested = test.select(item).distinct()

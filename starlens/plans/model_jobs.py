@@ -30,7 +30,7 @@ from starlens.operators import reviews as rv
 from starlens.operators.skew import salted_join
 from starlens.plans import outputs
 from starlens.plans.rating_jobs import _lines, _split
-from starlens.session import checkpoint, work_dir
+from starlens.session import checkpoint, run_dir, work_dir
 from starlens.sources import rating_lines as rl
 from starlens.sources.tables import read_table
 
@@ -73,13 +73,13 @@ def als_predictions(spark: SparkSession, tables_dir: str):
 def als_cf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model-based job: rank-2 factorisation, warm pairs only, dot-product predictions.
 
-    With ``out_dir`` it writes the sorted prediction lines, the report over
-    the scored test rows, the five-bucket histogram and the line quarantine.
+    Writes the sorted prediction lines, the report over the scored test rows,
+    the five-bucket histogram and the line quarantine under ``out_dir``, by
+    default a new folder of the run.
     """
     preds, test = als_predictions(spark, tables_dir)
-    if out_dir is None:
-        return preds
-    base = out_dir.rstrip("/")
+    preds = checkpoint(preds)
+    base = (out_dir or run_dir(spark, "als_cf_job")).rstrip("/")
     outputs.write_predictions(preds, f"{base}/predictions")
     errors = ev.prediction_errors(test, preds)
     scored_test = test.join(preds.select(U, I), [U, I], "left_semi")
@@ -95,13 +95,13 @@ def als_cf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def train_als_factors(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """``kind, key, factors``: the user and business factor vectors of the fitted model.
 
-    With ``model_dir`` the model is saved as a new committed version there,
-    so later jobs can score with :func:`load_factor_model` without refitting.
+    The model is saved as a new committed version in ``model_dir``, by default
+    a new folder of the run, so later jobs can score with
+    :func:`load_factor_model` without refitting.
     """
     index, _, _, enc = _encoded(spark, tables_dir)
     model = _fit(spark, enc)
-    if model_dir is not None:
-        outputs.save_model(spark, model, model_dir)
+    outputs.save_model(spark, model, model_dir or run_dir(spark, "train_als_factors"))
     table = als.factor_table(model)
     keys = index.select("kind", F.col("idx"), "key")
     return table.join(keys, ["kind", "idx"]).select("kind", "key", "factors")
@@ -297,8 +297,8 @@ def item_cf_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int =
     _, train, _ = _split(spark, tables_dir)
     s = train.select(U, I, "stars")
     means = stats.item_means(s)
-    cells = checkpoint(stats.user_item_sums(stats.center_ratings(s, means), U, I))
-    norms = stats.item_norms(stats.center_ratings(s, means))
+    cells = checkpoint(stats.user_item_sums(s, means, U, I))
+    norms = stats.item_norms(s)
     graph = sim.full_similarity(cells, norms, U, I)
     edges = nb.symmetric_edges(nb.top_k_symmetric(graph, k))
     # Edge (i, j): j is a neighbour of i; cells of j vote for i.

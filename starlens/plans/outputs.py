@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.ids import dense_rank_by
 from starlens.session import commit_version, latest_version, new_version_folder, write_version
+from starlens.sources.files import numbered_lines
 
 
 def write_predictions(
@@ -31,13 +31,11 @@ def write_predictions(
 def read_predictions(spark: SparkSession, folder: str, by: tuple[str, ...] = ("user_id", "business_id")) -> DataFrame:
     """Read written prediction lines back with ``line_no`` from 1 in file order.
 
-    The written lines are sorted by ``by``, so a line's number is its rank
-    under that order, computed without collecting anything.
+    A line's number is its place in the files, so unsorted files would show.
     """
     schema = ", ".join(f"{c} string" for c in by) + ", prediction double"
-    df = spark.read.schema(schema).option("header", "false").csv(folder)
-    ranked = dense_rank_by(df, [F.col(c) for c in by], name="line_no")
-    return ranked.select(F.col("line_no").cast("bigint"), *by, "prediction")
+    lines = numbered_lines(spark, [folder], across_files=True)
+    return lines.select("line_no", F.from_csv("line", schema).alias("_row")).select("line_no", "_row.*")
 
 
 def write_table(df: DataFrame, out_dir: str) -> str:

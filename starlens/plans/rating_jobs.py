@@ -30,6 +30,7 @@ from starlens.session import checkpoint, run_dir
 from starlens.sources.tables import read_table
 
 U, I = "user_id", "business_id"
+ENGINE_SAMPLE_PARTITIONS = 200
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +64,10 @@ def parse_rating_lines(spark: SparkSession, tables_dir: str, on_bad: str = "drop
     return _ratings(spark, tables_dir, on_bad)
 
 
-def rating_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Malformed lines with their reason (field_count, empty_id, bad_stars)."""
-    return rl.rating_line_quarantine(_lines(spark, tables_dir))
+def rating_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Malformed lines with their reason (field_count, empty_id, bad_stars), written to a quarantine table."""
+    bad = rl.rating_line_quarantine(_lines(spark, tables_dir))
+    return spark.read.parquet(outputs.write_table(bad, out_dir or run_dir(spark, "rating_line_quarantine")))
 
 
 def rating_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def centered_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_deviation_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2 norm of each business's centred train ratings."""
     _, train, _ = _split(spark, tables_dir)
-    return stats.item_norms(stats.center_ratings(train, stats.item_means(train)))
+    return stats.item_norms(train)
 
 
 def item_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +170,7 @@ def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dot products and co-rating counts over S for pairs whose higher business is requested."""
     _, train, test = _split(spark, tables_dir)
     s = stats.sample_ratings(train)
-    cells = stats.user_item_sums(stats.center_ratings(s, stats.item_means(s)))
+    cells = stats.user_item_sums(s, stats.item_means(s))
     right = cells.join(test.select(I).distinct(), I, "left_semi")
     return sim.co_rating_pairs(cells, right).select("item_a", "item_b", "n_co", "dot")
 
@@ -180,13 +182,11 @@ def item_similarity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_similarity_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Similarity of all co-rated ordered business pairs over the full train set."""
+    """Similarity of all co-rated ordered business pairs over the full train set, written as a table for reuse."""
     _, train, _ = _split(spark, tables_dir)
-    c = stats.center_ratings(train, stats.item_means(train))
-    full = sim.full_similarity(stats.user_item_sums(c), stats.item_norms(c))
-    if out_dir is not None:
-        return spark.read.parquet(outputs.write_table(full, out_dir))
-    return full
+    cells = stats.user_item_sums(train, stats.item_means(train))
+    full = sim.full_similarity(cells, stats.item_norms(train))
+    return spark.read.parquet(outputs.write_table(full, out_dir or run_dir(spark, "item_similarity_full")))
 
 
 def top_k_neighbors_triangular(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,11 +221,12 @@ def _finish_job(
     tables_dir: str,
     out_dir: str | None,
 ) -> DataFrame:
-    """Write predictions, the report, the histogram and the quarantine under ``out_dir``."""
-    result = predictions.select(U, I, "prediction", "source")
-    if out_dir is None:
-        return result
-    base = out_dir.rstrip("/")
+    """Write predictions, the report, the histogram and the quarantine under ``out_dir``.
+
+    By default that is a new folder of the run. The predictions are computed once.
+    """
+    result = checkpoint(predictions.select(U, I, "prediction", "source"))
+    base = (out_dir or run_dir(spark, "rating_predictions")).rstrip("/")
     outputs.write_predictions(result, f"{base}/predictions")
     errors = ev.prediction_errors(test, result)
     outputs.write_table(ev.evaluation_report(test, result), f"{base}/report")
@@ -296,11 +297,12 @@ def item_cf_engine_sample_job(
 ) -> DataFrame:
     """Item-based job drawing S with Spark's seeded Bernoulli sampler (fraction 0.6).
 
-    Like the sampler of the original RDD job, the kept rows depend on how the
-    input is partitioned, so results are reproducible only for the same layout.
+    The sampler draws by partition and row order, so the lines are first put
+    into a fixed layout: the same rows are kept on any machine.
     """
     _, train, test = _split(spark, tables_dir, on_bad)
-    s = stats.engine_sample(train, 0.6, seed)
+    laid_out = train.repartition(ENGINE_SAMPLE_PARTITIONS, "file", "line_no").sortWithinPartitions("file", "line_no")
+    s = checkpoint(stats.engine_sample(laid_out, 0.6, seed))
     parts = item_cf_parts(train, test, sample=s)
     return _finish_job(parts.predictions, test, spark, tables_dir, out_dir)
 
@@ -308,16 +310,24 @@ def item_cf_engine_sample_job(
 def mean_baseline_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, on_bad: str = "drop"
 ) -> DataFrame:
-    """Cold-start path alone: business train mean, or the global train mean."""
+    """Cold-start path alone: business train mean, or the global train mean.
+
+    Writes the report and the line quarantine under ``out_dir``, by default a
+    new folder of the run.
+    """
     _, train, test = _split(spark, tables_dir, on_bad)
-    means = stats.item_means(train)
-    overall = stats.global_mean(train).select("global_mean").scalar()
-    preds = fallback_predictions(stats.request_pairs(test), means, overall)
-    if out_dir is not None:
-        outputs.write_table(ev.evaluation_report(test, preds), f"{out_dir.rstrip('/')}/report")
+    preds = checkpoint(_mean_predictions(train, test))
+    base = (out_dir or run_dir(spark, "mean_baseline_job")).rstrip("/")
+    outputs.write_table(ev.evaluation_report(test, preds), f"{base}/report")
+    outputs.write_table(rl.rating_line_quarantine(_lines(spark, tables_dir)), f"{base}/quarantine")
     return preds
 
 
+def _mean_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    overall = stats.global_mean(train).select("global_mean").scalar()
+    return fallback_predictions(stats.request_pairs(test), stats.item_means(train), overall)
+
+
 # ---------------------------------------------------------------- evaluation
 
 def _scored(spark, tables_dir):
@@ -363,7 +373,7 @@ ACTIVITY_BANDS = ("0", "1-4", "5-19", "20-99", "100+")
 def rmse_by_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean-baseline error by the user's number of train rows (five bands)."""
     _, train, test = _split(spark, tables_dir)
-    preds = mean_baseline_job(spark, tables_dir)
+    preds = _mean_predictions(train, test)
     n = train.groupBy(U).agg(F.count(F.lit(1)).alias("_n"))
     errors = ev.prediction_errors(test, preds).join(n, U, "left")
     c = F.coalesce(F.col("_n"), F.lit(0))

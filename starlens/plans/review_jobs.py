@@ -65,9 +65,10 @@ def clean_reviews_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(outputs.write_table(clean, f"{base}/clean"))
 
 
-def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews whose kept version is invalid, with the first failing reason."""
-    return rv.review_quarantine(_reviews(spark, tables_dir))
+def review_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reviews whose kept version is invalid, with the first failing reason, written to a quarantine table."""
+    bad = rv.review_quarantine(_reviews(spark, tables_dir))
+    return spark.read.parquet(outputs.write_table(bad, out_dir or run_dir(spark, "review_quarantine")))
 
 
 def review_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,9 +338,9 @@ def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sketches
 
 def distinct_reviewers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (2% target error)."""
+    """Estimated distinct reviewers per business, from sketches that are exact for small numbers."""
     return _clean(spark, tables_dir).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", 0.02).cast("double").alias("n_users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 12)).cast("double").alias("n_users_est")
     )
 
 
@@ -359,17 +360,17 @@ def star_quantiles_approx_by_city(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def top_reviewers_approx(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
-    """Users writing at least ``share`` of all clean reviews, with their counts.
+    """Users writing at least ``share`` of all clean reviews, with their estimated counts.
 
-    Counting is a map-side-combined aggregation: each task keeps one counter
-    per user it saw and spills when memory runs short, so a few heavy users
-    never concentrate work. Counts are exact, inside any heavy-hitter bound.
+    One aggregation keeps a frequent-items sketch of at most 100,000 counters.
+    At most ``1 / share`` users can reach the share, so asking for twice as
+    many leaves room for users near it.
     """
-    clean = _clean(spark, tables_dir)
-    counts = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews_est"))
-    total = clean.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n_reviews_est") >= F.lit(share) * total).select(
-        "user_id", F.col("n_reviews_est").cast("bigint")
+    top = _clean(spark, tables_dir).agg(
+        F.expr(f"approx_top_k(user_id, {int(2 / share)}, 100000)").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return top.select("total", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("total")).select(
+        F.col("item").alias("user_id"), F.col("count").cast("bigint").alias("n_reviews_est")
     )
 
 

@@ -63,6 +63,7 @@ def _jvm_fs(spark: SparkSession, path: str):
 def _write_marker(spark: SparkSession, folder: str) -> None:
     fs, jpath, jvm = _jvm_fs(spark, folder)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER), False)
+    out.writeLong(time.time_ns())
     out.close()
 
 
@@ -96,17 +97,16 @@ def write_version(df: DataFrame, out_dir: str, fmt: str = "parquet", **options)
 
 
 def latest_version(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest committed version folder under ``out_dir``, or None."""
+    """The version folder under ``out_dir`` that was committed last, or None."""
     fs, jpath, _ = _jvm_fs(spark, out_dir)
     if not fs.exists(jpath):
         return None
     best = None
     for status in fs.listStatus(jpath):
-        p = status.getPath()
-        name = p.getName()
-        if status.isDirectory() and name.startswith("v-") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, COMMIT_MARKER)
-        ):
-            if best is None or name > best[0]:
-                best = (name, p.toString())
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
+        if status.isDirectory() and status.getPath().getName().startswith("v-") and fs.exists(marker):
+            opened = fs.open(marker)
+            committed = opened.readLong()
+            opened.close()
+            best = max(best or (0, ""), (committed, status.getPath().toString()))
     return best[1] if best else None

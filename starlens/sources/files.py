@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlens.session import latest_version
 from starlens.sources.tables import REVIEWS_SCHEMA
 
 _LOW_BITS = (1 << 33) - 1
@@ -26,7 +27,16 @@ def read_rating_files(spark: SparkSession, root: str, folders: tuple[str, ...] =
     ``line_no`` counts from 1 within each file.
     """
     base = root.rstrip("/")
-    paths = [f"{base}/{f}" for f in folders]
+    # A folder of committed versions counts as its last one.
+    paths = [latest_version(spark, f"{base}/{f}") or f"{base}/{f}" for f in folders]
+    numbered = numbered_lines(spark, paths)
+    # The file name below the root: the path after "<root>/".
+    rel = F.regexp_extract(F.col("_path"), r"/((?:" + "|".join(folders) + r")/.*)$", 1)
+    return numbered.select(rel.alias("file"), "line_no", "line")
+
+
+def numbered_lines(spark: SparkSession, paths: list[str], across_files: bool = False) -> DataFrame:
+    """``_path, line_no, line`` of text files; lines count from 1 per file, or on through files in name order."""
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .text(paths)
@@ -45,16 +55,15 @@ def read_rating_files(spark: SparkSession, root: str, folders: tuple[str, ...] =
     blocks = rows.groupBy("_path", "_block", "_part").agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    before = Window.partitionBy("_path").orderBy("_block")
+    # One row per split, whatever the number of lines.
+    before = Window.orderBy("_path", "_block") if across_files else Window.partitionBy("_path").orderBy("_block")
     offsets = blocks.select(
         "_path", "_block", "_part", "_first",
         (F.sum("_n").over(before) - F.col("_n")).alias("_before"),
     )
     numbered = rows.join(offsets, ["_path", "_block", "_part"])
     line_no = F.col("_before") + F.col("_local") - F.col("_first") + 1
-    # The file name below the root: the path after "<root>/".
-    rel = F.regexp_extract(F.col("_path"), r"/((?:" + "|".join(folders) + r")/.*)$", 1)
-    return numbered.select(rel.alias("file"), line_no.cast("bigint").alias("line_no"), "line")
+    return numbered.select("_path", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:

@@ -46,7 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(header, "header")
         .when(n != 3, "field_count")
         .when((f0 == "") | (f1 == ""), "empty_id")
-        .when(~f2.rlike(_DECIMAL), "bad_stars")
+        .when(~f2.rlike(_DECIMAL) | (F.abs(f2.try_cast("double")) == float("inf")), "bad_stars")
         .otherwise("valid")
     )
     valid = F.col("kind") == "valid"

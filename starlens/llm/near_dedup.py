@@ -113,12 +113,13 @@ def signatures(texts: list[str | None], coordinates: int = COORDINATES, size: in
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated similarity from one byte per coordinate, of which one in 256 agrees by chance."""
-    return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
+    """Estimated similarity from four bits per coordinate, of which one in 16 agrees by chance."""
+    return ((a == b).mean(axis=-1) - 1 / 16) / (1 - 1 / 16)
 
 
 def _sketches(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+    pairs = np.frombuffer(b"".join(column), np.uint8).reshape(len(column), -1)
+    return np.concatenate((pairs & 15, pairs >> 4), axis=1)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -127,12 +128,14 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, bands, sketch``: band values and one byte per coordinate (null without words)."""
+    """``row, doc_id, bands, sketch``: band values and four bits per coordinate (null without words)."""
 
     def work(batch) -> dict:
         found = signatures(batch.column("text").to_pylist())
         worded = found.any(axis=1)
-        bands, sketch = found[:, : BANDS * BAND_SIZE].astype("<u4"), found.astype(np.uint8)
+        bands, sketch = found[:, : BANDS * BAND_SIZE].astype("<u4"), (found & 15).astype(np.uint8)
+        half = COORDINATES // 2
+        sketch = sketch[:, :half] | (sketch[:, half:] << 4)
         return {
             "row": batch.column("row"),
             "doc_id": batch.column("doc_id"),
@@ -202,15 +205,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Texts without words (null and empty ones too) have no duplicates. If rows
     repeat a doc_id, they are marked alike within a class.
     """
-    rows = checkpoint(sketch_documents(docs).withColumn("signature", F.md5(F.concat("bands", "sketch"))))
+    width = 4 * BAND_SIZE
+    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("bands", 1 + i * width, width)) for i in range(BANDS)])
+    signature = F.md5(F.concat("bands", "sketch")).alias("signature")
+    rows = checkpoint(sketch_documents(docs).select("row", "doc_id", "sketch", keys.alias("keys"), signature))
     worded = rows.where("signature is not null")
     nodes = checkpoint(
-        worded.groupBy("signature").agg(F.min("row").alias("node"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+        worded.groupBy("signature").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch"))
     )
     sketches = nodes.select("node", "sketch")
-    width = 4 * BAND_SIZE
-    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("bands", 1 + i * width, width)) for i in range(BANDS)])
-    buckets = nodes.select("node", F.explode(keys).alias("bucket"))
+    buckets = nodes.select("node", F.explode("keys").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = checkpoint(buckets.join(shared, "bucket"))
 

@@ -45,9 +45,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour-or-self."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where(F.col("v") > F.col("u")).join(m, "u").select(
-        F.col("v").alias("u"), F.col("m").alias("v")
-    ).distinct()
+    return both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -57,14 +55,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
     m = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(m, "u").select(F.col("v").alias("u"), "m")
-    own = m.select("u", "m")
-    return (
-        linked.unionByName(own)
-        .where(F.col("u") != F.col("m"))
-        .select(F.col("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    linked = down.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return linked.unionByName(m.select("u", F.col("m").alias("v")))
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -76,29 +68,32 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``v`` has one ``u``, and no ``u`` is the ``v`` of another edge."""
+    ends = edges.select(F.col("v").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).unionByName(
+        edges.select(F.col("u").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 1 or (above = 1 and below = 1)").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node of each node's connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", SoCC 2014) until the edge set stops
-    changing; the graph then consists of stars around each component's
-    minimum, found in O(log n) rounds. ``nodes`` has ``node``; ``edges`` has
-    ``u, v``. Work per round is joins and aggregations keyed by node, so a
-    node of huge degree is combined map-side rather than sent to one task.
+    Components in MapReduce and Beyond", SoCC 2014) until the graph consists
+    of stars around each component's minimum, found in O(log n) rounds.
+    ``nodes`` has ``node``; ``edges`` has ``u, v``. Work per round is joins
+    and aggregations keyed by node, so a node of huge degree is combined
+    map-side rather than sent to one task.
     """
     e = checkpoint(_canonical(edges))
-    changed = 1
-    while changed:
-        nxt = checkpoint(_canonical(_small_star(_large_star(e))))
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(
-            nxt, ["u", "v"], "left_anti"
-        ).limit(1).count()
-        e = nxt
-    # After convergence every non-root node v has one edge (root, v), root < v.
-    root = e.groupBy("v").agg(F.min("u").alias("component"))
+    while not _are_stars(e):
+        e = checkpoint(_canonical(_small_star(_large_star(e))))
+    root = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     return (
         nodes.select("node")
-        .join(root.withColumnRenamed("v", "node"), "node", "left")
+        .join(root, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"))
     )
 

@@ -223,7 +223,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     groups = checkpoint(connected_components(buckets.select("node").distinct(), links))
     more = checkpoint(_block_links(buckets, centers, groups, sketches, threshold))
     if not more.isEmpty():
-        groups = connected_components(groups.select("node"), links.unionByName(more))
+        # The groups found so far stand for their links.
+        stars = groups.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))
+        groups = connected_components(groups.select("node"), stars.unionByName(more))
 
     classes = worded.select("row", "doc_id", "signature").join(nodes.select("signature", "node"), "signature")
     classes = classes.join(groups, "node", "left").select("row", "doc_id", F.coalesce("component", "node").alias("component"))

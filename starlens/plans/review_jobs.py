@@ -18,7 +18,7 @@ from starlens.operators import business as biz
 from starlens.operators import graph
 from starlens.operators import reviews as rv
 from starlens.plans import outputs
-from starlens.session import run_dir
+from starlens.session import checkpoint, run_dir
 from starlens.sources.tables import read_table
 
 
@@ -401,11 +401,18 @@ def top_businesses_per_city(spark: SparkSession, tables_dir: str, n: int = 10) -
 def _top_keys(clean: DataFrame, col: str, n: int) -> DataFrame:
     """The ``n`` keys of ``col`` with most clean reviews (ties by key), as one column.
 
-    Ranking runs over the per-key counts; ``orderBy().limit()`` becomes a
-    take-ordered with a per-task top-n, so no single task sorts all keys.
+    How many keys have each count tells the count at which the list ends.
+    All keys above it are taken, and only the keys at it are put in order.
     """
-    counts = clean.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.desc("_n"), F.asc(col)).limit(n).select(col)
+    counts = checkpoint(clean.groupBy(col).agg(F.count(F.lit(1)).alias("_n")))
+    # Few rows: N reviews allow fewer than sqrt(2 N) different counts.
+    sizes = counts.groupBy("_n").agg(F.count(F.lit(1)).alias("_keys"))
+    reached = sizes.withColumn("_upto", F.sum("_keys").over(Window.orderBy(F.desc("_n"))))
+    edge = reached.where(F.col("_upto") >= n).orderBy(F.desc("_n")).first()
+    if edge is None:
+        return counts.select(col)
+    tied = counts.where(F.col("_n") == edge["_n"]).orderBy(col).limit(n - edge["_upto"] + edge["_keys"])
+    return counts.where(F.col("_n") > edge["_n"]).select(col).unionByName(tied.select(col))
 
 
 def select_active_subset(

@@ -53,3 +53,12 @@ def test_top_n_skips_rated_items(spark):
     assert cands.join(rated, ["user_idx", "business_idx"]).count() == 0
     for r in got:
         assert r.n >= min(3, n_items - rated_per_user[r.user_idx])
+
+
+def test_tied_businesses_are_all_candidates(spark):
+    # Businesses 2 to 400 have the same single rating, hence the same factors.
+    rows = [(1, i, 5.0) for i in range(2, 401)] + [(2, 1, 4.0), (1, 1, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_idx int, business_idx int, stars double")
+    model = als.train_als(ratings, max_iter=3, blocks=2)
+    found = als.top_n_unrated(model, ratings.select("user_idx", "business_idx"), n=10)
+    assert {(r["user_idx"], r["business_idx"]) for r in found.collect()} == {(2, i) for i in range(2, 401)}

@@ -37,15 +37,20 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rating_lines")
 
 
+def _parsed(spark: SparkSession, tables_dir: str, on_bad: str = "drop") -> DataFrame:
+    """Valid ratings for jobs that read them once; nothing is stored."""
+    return rl.parse_rating_lines(_lines(spark, tables_dir), on_bad=on_bad)
+
+
 def _ratings(spark: SparkSession, tables_dir: str, on_bad: str = "drop") -> DataFrame:
-    """Valid ratings, parsed once per job and checkpointed.
+    """Valid ratings for jobs that read them several times, parsed once and checkpointed.
 
     Every later step (means, samples, joins and the small actions that size
     salts or read the global mean) then reads typed rows instead of parsing
     the lines again. An input with fewer partitions than cores is spread
     over all of them first; a large input keeps its own partitioning.
     """
-    parsed = rl.parse_rating_lines(_lines(spark, tables_dir), on_bad=on_bad)
+    parsed = _parsed(spark, tables_dir, on_bad)
     cores = spark.sparkContext.defaultParallelism
     if parsed.rdd.getNumPartitions() < cores:
         parsed = parsed.repartition(cores)
@@ -61,7 +66,7 @@ def _split(spark, tables_dir, on_bad="drop"):
 
 def parse_rating_lines(spark: SparkSession, tables_dir: str, on_bad: str = "drop") -> DataFrame:
     """Valid ratings: ``file, line_no, user_id, business_id, stars, set``."""
-    return _ratings(spark, tables_dir, on_bad)
+    return _parsed(spark, tables_dir, on_bad)
 
 
 def rating_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +82,7 @@ def rating_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_train_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reproducible 60% hash sample S of the valid train rows."""
-    _, train, _ = _split(spark, tables_dir)
+    train = rl.train_rows(_parsed(spark, tables_dir))
     return stats.sample_ratings(train).select("file", "line_no", U, I, "stars")
 
 
@@ -96,19 +101,19 @@ def encode_train_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_request_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct test pairs with their number of test rows."""
-    _, _, test = _split(spark, tables_dir)
+    test = rl.test_rows(_parsed(spark, tables_dir))
     return stats.request_pairs(test)
 
 
 def item_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean train rating and row count per business."""
-    _, train, _ = _split(spark, tables_dir)
+    train = rl.train_rows(_parsed(spark, tables_dir))
     return stats.item_means(train)
 
 
 def global_mean_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of train rows and their mean rating."""
-    _, train, _ = _split(spark, tables_dir)
+    train = rl.train_rows(_parsed(spark, tables_dir))
     return stats.global_mean(train)
 
 
@@ -121,13 +126,13 @@ def centered_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_deviation_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """L2 norm of each business's centred train ratings."""
-    _, train, _ = _split(spark, tables_dir)
+    train = rl.train_rows(_parsed(spark, tables_dir))
     return stats.item_norms(train)
 
 
 def item_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows per requested business."""
-    _, _, test = _split(spark, tables_dir)
+    test = rl.test_rows(_parsed(spark, tables_dir))
     return stats.item_request_counts(test)
 
 

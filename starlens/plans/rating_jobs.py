@@ -171,19 +171,25 @@ def _item_cf(spark, tables_dir, strategy="triangular", k=2, fraction=0.6, on_bad
     return item_cf_parts(train, test, k=k, fraction=fraction, strategy=strategy), test
 
 
-def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dot products and co-rating counts over S for pairs whose higher business is requested."""
+def _requested_dots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """S, and the dot products over it of pairs whose higher business is requested."""
     _, train, test = _split(spark, tables_dir)
     s = stats.sample_ratings(train)
-    cells = stats.user_item_sums(s, stats.item_means(s))
+    cells = checkpoint(stats.user_item_sums(s, stats.item_means(s)))
     right = cells.join(test.select(I).distinct(), I, "left_semi")
-    return sim.co_rating_pairs(cells, right).select("item_a", "item_b", "n_co", "dot")
+    return s, sim.co_rating_pairs(cells, right)
+
+
+def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dot products and co-rating counts over S for pairs whose higher business is requested."""
+    _, dots = _requested_dots(spark, tables_dir)
+    return dots.select("item_a", "item_b", "n_co", "dot")
 
 
 def item_similarity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred-cosine similarity of the requested upper-triangular pairs over S."""
-    parts, _ = _item_cf(spark, tables_dir)
-    return parts.similarity
+    s, dots = _requested_dots(spark, tables_dir)
+    return sim.item_similarity(dots, stats.item_norms(s))
 
 
 def item_similarity_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

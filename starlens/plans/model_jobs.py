@@ -47,10 +47,13 @@ def _blocks(spark: SparkSession) -> int:
 
 def _encoded(spark: SparkSession, tables_dir: str):
     """``(index, train, test, encoded_train)``; the index is checkpointed once."""
-    ratings, train, test = _split(spark, tables_dir)
+    return _encode(_split(spark, tables_dir)[0])
+
+
+def _encode(ratings: DataFrame):
+    train = rl.train_rows(ratings)
     index = checkpoint(ids.build_id_index(ratings))
-    enc = ids.encode_ids(train, index, _CODES)
-    return index, train, test, enc
+    return index, train, rl.test_rows(ratings), ids.encode_ids(train, index, _CODES)
 
 
 def _fit(spark: SparkSession, encoded: DataFrame, rank=RANK, reg=REG, max_iter=MAX_ITER) -> ALSModel:
@@ -62,12 +65,17 @@ def _fit(spark: SparkSession, encoded: DataFrame, rank=RANK, reg=REG, max_iter=M
 
 def als_predictions(spark: SparkSession, tables_dir: str):
     """``(predictions, test)`` of the factor model for warm test pairs."""
-    index, _, test, enc = _encoded(spark, tables_dir)
-    model = _fit(spark, enc)
+    ratings, _, test = _split(spark, tables_dir)
+    return predict_by_factors(ratings), test
+
+
+def predict_by_factors(ratings: DataFrame) -> DataFrame:
+    """``user_id, business_id, prediction`` of the factor model for the warm test pairs of ``ratings``."""
+    index, _, test, enc = _encode(ratings)
+    model = _fit(ratings.sparkSession, enc)
     requests = ids.encode_ids(stats.request_pairs(test).select(U, I), index, _CODES)
     scored = als.predict_als(model, requests)
-    preds = ids.decode_ids(scored, index, _DECODE).select(U, I, "prediction")
-    return preds, test
+    return ids.decode_ids(scored, index, _DECODE).select(U, I, "prediction")
 
 
 def als_cf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,6 +86,12 @@ def als_cf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     default a new folder of the run.
     """
     preds, test = als_predictions(spark, tables_dir)
+    return finish_als_job(preds, test, _lines(spark, tables_dir), out_dir)
+
+
+def finish_als_job(preds: DataFrame, test: DataFrame, lines: DataFrame | None, out_dir: str | None) -> DataFrame:
+    """Write the outputs of :func:`als_cf_job`, the quarantine only if ``lines`` are given; return the predictions."""
+    spark = preds.sparkSession
     preds = checkpoint(preds)
     base = (out_dir or run_dir(spark, "als_cf_job")).rstrip("/")
     outputs.write_predictions(preds, f"{base}/predictions")
@@ -88,7 +102,8 @@ def als_cf_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     )
     outputs.write_table(report, f"{base}/report")
     outputs.write_table(ev.error_histogram(errors), f"{base}/histogram")
-    outputs.write_table(rl.rating_line_quarantine(_lines(spark, tables_dir)), f"{base}/quarantine")
+    if lines is not None:
+        outputs.write_table(rl.rating_line_quarantine(lines), f"{base}/quarantine")
     return preds
 
 

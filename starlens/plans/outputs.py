@@ -25,7 +25,7 @@ def write_predictions(
     quoted by the CSV writer. Returns the version folder.
     """
     cols = list(by) + ["prediction"]
-    return write_version(predictions.select(*cols).orderBy(*by), out_dir, "csv", header="false")
+    return write_version(predictions.select(*cols).orderBy(*by), out_dir, "csv", header="false", escape='"')
 
 
 def read_predictions(spark: SparkSession, folder: str, by: tuple[str, ...] = ("user_id", "business_id")) -> DataFrame:
@@ -35,7 +35,7 @@ def read_predictions(spark: SparkSession, folder: str, by: tuple[str, ...] = ("u
     """
     schema = ", ".join(f"{c} string" for c in by) + ", prediction double"
     lines = numbered_lines(spark, [folder], across_files=True)
-    return lines.select("line_no", F.from_csv("line", schema).alias("_row")).select("line_no", "_row.*")
+    return lines.select("line_no", F.from_csv("line", schema, {"escape": '"'}).alias("_row")).select("line_no", "_row.*")
 
 
 def write_table(df: DataFrame, out_dir: str) -> str:
@@ -52,7 +52,8 @@ def read_table_version(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def write_csv(df: DataFrame, out_dir: str, header: bool = True) -> str:
     """Write ``df`` as CSV files (with a header line by default) as a new committed version."""
-    return write_version(df, out_dir, "csv", header="true" if header else "false")
+    whole = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return write_version(df, out_dir, "csv", header="true" if header else "false", **whole)
 
 
 def save_model(spark: SparkSession, model, out_dir: str) -> str:

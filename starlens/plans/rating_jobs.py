@@ -225,24 +225,20 @@ def cold_start_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts.predictions.where(F.col("n_evidence").isNull()).select(U, I, "prediction", "source")
 
 
-def _finish_job(
-    predictions: DataFrame,
-    test: DataFrame,
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str | None,
-) -> DataFrame:
-    """Write predictions, the report, the histogram and the quarantine under ``out_dir``.
+def finish_job(predictions: DataFrame, test: DataFrame, lines: DataFrame | None, out_dir: str | None) -> DataFrame:
+    """Write predictions, the report, the histogram and the quarantine of ``lines``, if given, under ``out_dir``.
 
     By default that is a new folder of the run. The predictions are computed once.
     """
+    spark = predictions.sparkSession
     result = checkpoint(predictions.select(U, I, "prediction", "source"))
     base = (out_dir or run_dir(spark, "rating_predictions")).rstrip("/")
     outputs.write_predictions(result, f"{base}/predictions")
     errors = ev.prediction_errors(test, result)
     outputs.write_table(ev.evaluation_report(test, result), f"{base}/report")
     outputs.write_table(ev.error_histogram(errors), f"{base}/histogram")
-    outputs.write_table(rl.rating_line_quarantine(_lines(spark, tables_dir)), f"{base}/quarantine")
+    if lines is not None:
+        outputs.write_table(rl.rating_line_quarantine(lines), f"{base}/quarantine")
     return result
 
 
@@ -256,7 +252,7 @@ def item_cf_job(
 ) -> DataFrame:
     """The item-based job: centred-cosine neighbours (triangular rule) with mean fallbacks."""
     parts, test = _item_cf(spark, tables_dir, "triangular", k, fraction, on_bad)
-    return _finish_job(parts.predictions, test, spark, tables_dir, out_dir)
+    return finish_job(parts.predictions, test, _lines(spark, tables_dir), out_dir)
 
 
 def item_cf_symmetric_job(
@@ -264,7 +260,7 @@ def item_cf_symmetric_job(
 ) -> DataFrame:
     """Item-based job with each business's own 50 best neighbours over the full train set."""
     parts, test = _item_cf(spark, tables_dir, "symmetric", k, 1.0, on_bad)
-    return _finish_job(parts.predictions, test, spark, tables_dir, out_dir)
+    return finish_job(parts.predictions, test, _lines(spark, tables_dir), out_dir)
 
 
 def user_cf_job(
@@ -273,7 +269,7 @@ def user_cf_job(
     """User-based variant: the item job with users and businesses exchanged after sampling."""
     _, train, test = _split(spark, tables_dir, on_bad)
     preds = run_user_cf(train, test, k=k)
-    return _finish_job(preds, test, spark, tables_dir, out_dir)
+    return finish_job(preds, test, _lines(spark, tables_dir), out_dir)
 
 
 def item_cf_first_seen_order_job(
@@ -300,7 +296,7 @@ def item_cf_first_seen_order_job(
         .join(to_idx, "_bidx")
         .drop("_bidx")
     )
-    return _finish_job(preds, test, spark, tables_dir, out_dir)
+    return finish_job(preds, test, _lines(spark, tables_dir), out_dir)
 
 
 def item_cf_engine_sample_job(
@@ -315,7 +311,7 @@ def item_cf_engine_sample_job(
     laid_out = train.repartition(ENGINE_SAMPLE_PARTITIONS, "file", "line_no").sortWithinPartitions("file", "line_no")
     s = checkpoint(stats.engine_sample(laid_out, 0.6, seed))
     parts = item_cf_parts(train, test, sample=s)
-    return _finish_job(parts.predictions, test, spark, tables_dir, out_dir)
+    return finish_job(parts.predictions, test, _lines(spark, tables_dir), out_dir)
 
 
 def mean_baseline_job(

@@ -47,9 +47,13 @@ def clean_reviews_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     readers see. Returns the clean table read back from its written copy.
     """
     base = (out_dir or run_dir(spark, "clean_reviews")).rstrip("/")
-    raw = _reviews(spark, tables_dir)
-    classified = rv.classify_versions(raw)
-    folder = outputs.write_table(classified, f"{base}/classified")
+    return write_clean_reviews(_reviews(spark, tables_dir), base)
+
+
+def write_clean_reviews(reviews: DataFrame, base: str) -> DataFrame:
+    """Write the ``clean`` and ``quarantine`` tables of delivered reviews under ``base``; return the clean one."""
+    spark = reviews.sparkSession
+    folder = outputs.write_table(rv.classify_versions(reviews), f"{base}/classified")
     written = spark.read.parquet(folder)
     bad = written.where(F.col("reason").isNotNull()).select(
         "review_id", "reason", "user_id", "business_id", "stars", "date"
@@ -419,7 +423,11 @@ def select_active_subset(
     spark: SparkSession, tables_dir: str, n_users: int = 30_000, n_items: int = 30_000
 ) -> DataFrame:
     """Clean reviews between the ``n_users`` most active users and ``n_items`` businesses."""
-    clean = _clean(spark, tables_dir)
+    return active_subset(_clean(spark, tables_dir), n_users, n_items)
+
+
+def active_subset(clean: DataFrame, n_users: int = 30_000, n_items: int = 30_000) -> DataFrame:
+    """The rows of ``clean`` between its most active users and most reviewed businesses."""
     users = _top_keys(clean, "user_id", n_users)
     items = _top_keys(clean, "business_id", n_items)
     return (
@@ -448,10 +456,14 @@ def review_dump_to_rating_files_job(
     Each folder holds ``user_id,business_id,stars`` files with a header line,
     written as a new committed version. Returns the rows with their split.
     """
-    rows = select_active_subset(spark, tables_dir).withColumn("split", _split_col())
     base = (out_dir or run_dir(spark, "rating_files")).rstrip("/")
-    folder = outputs.write_table(rows, f"{base}/rows")
-    written = spark.read.parquet(folder)
+    return write_rating_files(select_active_subset(spark, tables_dir), base)
+
+
+def write_rating_files(ratings: DataFrame, base: str) -> DataFrame:
+    """Split ``ratings`` and write the ``train`` and ``test`` CSV folders under ``base``; return the split rows."""
+    folder = outputs.write_table(ratings.withColumn("split", _split_col()), f"{base}/rows")
+    written = ratings.sparkSession.read.parquet(folder)
     for side in ("train", "test"):
         outputs.write_csv(
             written.where(F.col("split") == side).select("user_id", "business_id", "stars"),

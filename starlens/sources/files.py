@@ -35,6 +35,13 @@ def read_rating_files(spark: SparkSession, root: str, folders: tuple[str, ...] =
     return numbered.select(rel.alias("file"), "line_no", "line")
 
 
+def read_folder_lines(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    """``file, line_no, line`` of all files in ``folder``; ``file`` is ``<side>/<file name>``."""
+    numbered = numbered_lines(spark, [latest_version(spark, folder) or folder])
+    name = F.regexp_extract("_path", "[^/]*$", 0)
+    return numbered.select(F.concat(F.lit(f"{side}/"), name).alias("file"), "line_no", "line")
+
+
 def numbered_lines(spark: SparkSession, paths: list[str], across_files: bool = False) -> DataFrame:
     """``_path, line_no, line`` of text files; lines count from 1 per file, or on through files in name order."""
     raw = (

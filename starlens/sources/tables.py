@@ -13,6 +13,9 @@ RATING_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# The lines of the review dump's files have the same columns.
+REVIEW_DUMP_LINES_SCHEMA = RATING_LINES_SCHEMA
+
 REVIEWS_SCHEMA = T.StructType(
     [
         T.StructField("review_id", T.StringType()),
@@ -73,6 +76,7 @@ TIPS_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "rating_lines": RATING_LINES_SCHEMA,
+    "review_dump_lines": REVIEW_DUMP_LINES_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "businesses": BUSINESSES_SCHEMA,
     "users": USERS_SCHEMA,

@@ -13,7 +13,9 @@ Definitions shared by the jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.operators import evaluate as ev
@@ -22,7 +24,7 @@ from starlens.operators import minhash
 from starlens.operators import neighbors as nb
 from starlens.operators import similarity as sim
 from starlens.operators import stats
-from starlens.operators.predict import fallback_predictions
+from starlens.operators.predict import fallback_predictions, neighbor_evidence, predict_with_fallback
 from starlens.plans import outputs
 from starlens.plans.item_cf import item_cf_parts, run_user_cf
 from starlens.sources import rating_lines as rl
@@ -337,6 +339,50 @@ def _mean_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- evaluation
 
+def item_cf_parameter_sweep(
+    spark: SparkSession,
+    tables_dir: str,
+    ks: tuple[int, ...] = (2, 5, 10, 20, 50),
+    fractions: tuple[float, ...] = (0.3, 0.6, 1.0),
+) -> DataFrame:
+    """Test error of the item-based job for each neighbourhood size and train sample fraction.
+
+    ``best`` marks the smallest error to nine places, ties by smaller ``k``,
+    then smaller fraction. The similarities of a sample serve all sizes.
+    """
+    _, train, test = _split(spark, tables_dir)
+    requests = checkpoint(test.groupBy(U, I).agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.sum(F.col("stars") ** 2).alias("s2")))
+    rows = []
+    for fraction in fractions:
+        parts = item_cf_parts(train, test, k=max(ks), fraction=fraction)
+        overall = parts.overall.select("global_mean").scalar()
+        graph = checkpoint(parts.similarity)
+        for k in ks:
+            edges = nb.triangular_edges(checkpoint(nb.top_k_triangular(graph, k)))
+            evidence = neighbor_evidence(parts.requests, edges, parts.cells, U, I)
+            scored = predict_with_fallback(parts.requests, evidence, parts.means, overall, U, I)
+            # Repeated test rows of a pair share its prediction.
+            p = F.col("prediction")
+            scored = scored.where(p.isNotNull()).join(requests, [U, I])
+            n_scored = F.coalesce(F.sum("n"), F.lit(0))
+            squares = F.sum(F.col("s2") - 2 * p * F.col("s") + F.col("n") * p * p)
+            rows.append(
+                checkpoint(
+                    scored.agg(
+                        F.lit(k).cast("int").alias("k"),
+                        F.lit(fraction).cast("double").alias("sample_fraction"),
+                        n_scored.cast("bigint").alias("n_scored"),
+                        F.coalesce(F.sum(F.when(F.col("n_evidence").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_with_evidence"),
+                        F.when(n_scored > 0, F.sqrt(F.greatest(squares, F.lit(0.0)) / n_scored)).alias("rmse"),
+                    )
+                )
+            )
+    # One row per setting.
+    order = Window.orderBy(F.round("rmse", 9).asc_nulls_last(), "k", "sample_fraction")
+    best = (F.row_number().over(order) == 1) & F.col("rmse").isNotNull()
+    return reduce(DataFrame.unionByName, rows).withColumn("best", best)
+
+
 def _scored(spark, tables_dir):
     parts, test = _item_cf(spark, tables_dir)
     return test, parts.predictions

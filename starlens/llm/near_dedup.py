@@ -9,7 +9,7 @@ Two documents agree in a coordinate with a probability equal to their weighted
 Jaccard similarity. The work is about the document's length plus the number
 of darts, not their product.
 
-Documents with the same signature are one node. Nodes that agree in a whole
+Documents with the same shingles are one node. Nodes that agree in a whole
 band of coordinates share a bucket, and are compared in two steps:
 
 * with the most central node of the bucket, the one with the most company in
@@ -18,6 +18,9 @@ band of coordinates share a bucket, and are compared in two steps:
 * nodes that this leaves outside the group of the central node are compared
   with all nodes of the bucket, in blocks of bounded size.
 
+Signatures only estimate the similarity. Pairs whose estimate is near the
+threshold are settled by the exact similarity of their shingles.
+
 Connected components of all links of at least the threshold are the classes.
 """
 
@@ -25,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +41,7 @@ THRESHOLD = 0.8
 COORDINATES = 512  # the similarity estimate has a standard error of 0.018 at 0.8
 BANDS, BAND_SIZE = 26, 5  # a pair of similarity 0.8 shares a band with probability 0.99997
 BLOCK = 512
+MARGIN = 0.08  # over four standard errors: estimates farther from the threshold are on the right side of it
 
 _AT_ONCE = 1 << 15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -88,21 +92,28 @@ def _throw(units: np.ndarray, owner: np.ndarray, reach: np.ndarray, n: int, coor
     return best.reshape(n, coordinates)
 
 
-def signatures(texts: list[str | None], coordinates: int = COORDINATES, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """A row of 32-bit coordinates per text; all zero for a text without words."""
+def _units(texts: list[str | None], size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all units of weight, different within a text, and the number of the text each belongs to."""
     shingles, owner = _shingles(texts, size)
     # The n-th occurrence of a shingle in a text is a unit of its own.
     key = mix(shingles + owner.astype(np.uint64) * _STEP)
     order = np.argsort(key, kind="stable")
     new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
     nth = np.arange(len(order)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(order) else order
-    units, owner = mix(shingles[order] + nth.astype(np.uint64)), owner[order]
+    return mix(shingles[order] + nth.astype(np.uint64)), owner[order]
+
+
+def signatures(texts: list[str | None], coordinates: int = COORDINATES, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A row of 32-bit coordinates per text; all zero for a text without words."""
+    return _sign(*_units(texts, size), len(texts), coordinates)
+
 
-    weights = np.bincount(owner, minlength=len(texts))
-    result = np.zeros((len(texts), coordinates), np.uint32)
+def _sign(units: np.ndarray, owner: np.ndarray, n: int, coordinates: int) -> np.ndarray:
+    weights = np.bincount(owner, minlength=n)
+    result = np.zeros((n, coordinates), np.uint32)
     todo, darts = np.flatnonzero(weights), coordinates * (np.log(coordinates) + 2)
     while len(todo):
-        number = np.full(len(texts), -1)
+        number = np.full(n, -1)
         number[todo] = np.arange(len(todo))
         own = number[owner] >= 0
         best = _throw(units[own], number[owner[own]], darts / weights[todo], len(todo), coordinates)
@@ -127,11 +138,22 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(_similarity(_sketches(a), _sketches(b)), dtype="float64")
 
 
+def _text_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, bands, sketch``: band values and four bits per coordinate (null without words)."""
+    """``row, doc_id, text_key, bands, sketch, whole``: a row per document.
+
+    ``bands`` has the band values and ``sketch`` four bits per coordinate (both
+    null without words), ``whole`` is a hash of all shingles together.
+    """
 
     def work(batch) -> dict:
-        found = signatures(batch.column("text").to_pylist())
+        units, owner = _units(batch.column("text").to_pylist())
+        found = _sign(units, owner, len(batch), COORDINATES)
+        whole = np.zeros(len(batch), np.uint64)
+        np.add.at(whole, owner, mix(units))
         worded = found.any(axis=1)
         bands, sketch = found[:, : BANDS * BAND_SIZE].astype("<u4"), (found & 15).astype(np.uint8)
         half = COORDINATES // 2
@@ -139,62 +161,145 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         return {
             "row": batch.column("row"),
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
+            "whole": whole.view(np.int64),
             "bands": [b.tobytes() if w else None for b, w in zip(bands, worded)],
             "sketch": [s.tobytes() if w else None for s, w in zip(sketch, worded)],
         }
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return map_texts(rows, work, {"row": "long", "doc_id": "long", "bands": "binary", "sketch": "binary"})
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), _text_key().alias("text_key"), "text")
+    columns = {"row": "long", "doc_id": "long", "text_key": "long", "bands": "binary", "sketch": "binary", "whole": "long"}
+    return map_texts(rows, work, columns)
+
+
+def _shingles_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, shingles`` of the wanted nodes, read from their texts."""
+
+    def work(batch) -> dict:
+        units, owner = _units(batch.column("text").to_pylist())
+        ends = np.cumsum(np.bincount(owner, minlength=len(batch)))
+        units = units[np.argsort(owner, kind="stable")].view(np.int64)
+        return {"node": batch.column("node"), "shingles": np.split(units, ends[:-1])}
+
+    keys = wanted.join(nodes.select("node", "text_key"), "node")
+    texts = docs.select(_text_key().alias("text_key"), "text").join(keys, "text_key").select("node", "text")
+    # Rows that repeat both doc_id and text are found once each.
+    return checkpoint(map_texts(texts, work, {"node": "long", "shingles": "array<long>"}).dropDuplicates(["node"]))
+
+
+def _settled(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """``u, v``: the links among ``u, v, estimate``, by exact similarity where the estimate leaves it open."""
+    pairs = checkpoint(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"), "estimate").distinct())
+    sure = F.col("estimate") >= threshold + MARGIN
+    unsure = pairs.where(~sure).select("u", "v")
+    shingles = _shingles_of(unsure.select(F.explode(F.array("u", "v")).alias("node")).distinct(), nodes, docs)
+    both = unsure.join(shingles.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u")
+    both = both.join(shingles.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v")
+    common = F.size(F.array_intersect("a", "b"))
+    exact = both.where(common / (F.size("a") + F.size("b") - common) >= threshold)
+    return pairs.where(sure).select("u", "v").unionByName(exact.select("u", "v"))
 
 
 def _central_links(buckets: DataFrame, sketches: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links of nodes to central nodes, and ``bucket, center`` of all buckets."""
+    """Possible links of nodes to central nodes with their estimates, and ``bucket, center`` of all buckets."""
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
     company = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
     centers = buckets.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("c"))
     centers = checkpoint(centers.select("bucket", F.col("c.node").alias("center")))
     pairs = buckets.join(centers, "bucket").where("node != center").select("node", "center").distinct()
     own = sketches.select(F.col("node").alias("center"), F.col("sketch").alias("other"))
-    close = pairs.join(sketches, "node").join(own, "center").where(_estimate("sketch", "other") >= threshold)
-    return close.select(F.col("node").alias("u"), F.col("center").alias("v")), centers
+    close = pairs.join(sketches, "node").join(own, "center").withColumn("estimate", _estimate("sketch", "other"))
+    close = close.where(F.col("estimate") >= threshold - MARGIN)
+    return close.select(F.col("node").alias("u"), F.col("center").alias("v"), "estimate"), centers
 
 
-def _block_links(buckets: DataFrame, centers: DataFrame, groups: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Links between nodes outside the group of their bucket's central node and all nodes of the bucket."""
-    center_group = centers.join(groups.withColumnRenamed("node", "center"), "center")
-    center_group = center_group.select("bucket", F.col("component").alias("_center_component"))
-    members = buckets.join(groups, "node").join(center_group, "bucket")
-    members = members.withColumn("outside", F.col("component") != F.col("_center_component"))
-    sizes = members.groupBy("bucket").agg(F.count_if("outside").alias("n_outside"), F.count(F.lit(1)).alias("n"))
-    open_members = members.join(sizes.where("n_outside > 0"), "bucket")
+def _in_blocks(members: DataFrame, key: str, details: DataFrame):
+    """Members ``outside`` (as ``left``) and all members of each key, dealt into blocks in which each pair meets once."""
+    sizes = members.groupBy(key).agg(F.count_if("outside").alias("n_outside"), F.count(F.lit(1)).alias("n"))
+    open_members = members.join(sizes.where("n_outside > 0"), key)
 
     def blocks(n: str):
         return F.ceil(F.col(n) / BLOCK).cast("int")
 
-    def dealt(rows: DataFrame, own: str, own_n: str, other: str, other_n: str, outside: bool) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, own_n: str, other: str, other_n: str, left: bool) -> DataFrame:
         return rows.select(
-            "bucket", "node", "component", F.lit(outside).alias("left"),
+            *members.columns, F.lit(left).alias("left"),
             F.pmod(F.xxhash64("node"), blocks(own_n)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), blocks(other_n) - 1)).alias(other),
         )
 
     left = dealt(open_members.where("outside"), "i", "n_outside", "j", "n", True)
     right = dealt(open_members, "j", "n", "i", "n_outside", False)
-    dealt_out = left.unionByName(right).join(sketches, "node")
+    return left.unionByName(right).join(details, "node").groupBy(key, "i", "j")
+
+
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of ``a`` has in common with each of ``b``."""
+    _, number = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    text = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in [*a, *b]])
+    order = np.argsort(number, kind="stable")
+    number, text = number[order], text[order]
+    common = np.zeros((len(a), len(b)), np.float32)
+    cuts = np.searchsorted(number, np.arange(0, number[-1] + 1 + 4096, 4096))
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        has = np.zeros((len(a) + len(b), 4096), np.float32)
+        has[text[start:end], number[start:end] - 4096 * k] = 1
+        common += has[: len(a)] @ has[len(a) :].T
+    return common
+
+
+def _block_links(buckets: DataFrame, centers: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Links between nodes outside the group of their bucket's central node and all nodes of the bucket.
+
+    Nodes with pairs that the estimate leaves open meet again under their
+    central node, once for all its buckets, and are compared by their shingles.
+    """
+    center_group = centers.join(groups.withColumnRenamed("node", "center"), "center")
+    center_group = center_group.select("bucket", "center", F.col("component").alias("_center_component"))
+    members = buckets.join(groups, "node").join(center_group, "bucket")
+    members = members.withColumn("outside", F.col("component") != F.col("_center_component")).drop("_center_component")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         a, b = block[block["left"]], block[~block["left"]]
-        found = []
+        links, unsure_a, unsure_b = [], np.zeros(len(a), bool), np.zeros(len(b), bool)
         if len(a) and len(b):
             other, nodes, components = _sketches(b["sketch"]), b["node"].to_numpy(), b["component"].to_numpy()
-            for node, component, sketch in zip(a["node"], a["component"], _sketches(a["sketch"])):
-                near = (_similarity(sketch, other) >= threshold) & (components != component)
+            for k, (node, component, sketch) in enumerate(zip(a["node"], a["component"], _sketches(a["sketch"]))):
+                estimates = _similarity(sketch, other)
+                apart = components != component
+                sure = apart & (estimates >= threshold + MARGIN)
                 # One link to each group says as much as links to all its nodes.
-                _, first = np.unique(components[near], return_index=True)
-                found += [(node, other_node) for other_node in nodes[near][first]]
-        return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
-
-    return dealt_out.groupBy("bucket", "i", "j").applyInPandas(compare, "u long, v long")
+                linked, first = np.unique(components[sure], return_index=True)
+                links += [(node, other_node) for other_node in nodes[sure][first]]
+                unsure = apart & (estimates >= threshold - MARGIN) & ~np.isin(components, linked)
+                unsure_a[k] = unsure.any()
+                unsure_b |= unsure
+        again = pd.concat((a[unsure_a], b[unsure_b]))[["center", "node", "component", "outside"]]
+        found = pd.DataFrame(links, columns=["u", "v"], dtype="int64").assign(center=0, component=0, outside=False)
+        # A node paired with itself is to be compared again.
+        return pd.concat((found, again.rename(columns={"node": "u"}).assign(v=again["node"])))[["u", "v", "center", "component", "outside"]]
+
+    def compare_shingles(block: pd.DataFrame) -> pd.DataFrame:
+        a, b = block[block["left"]], block[~block["left"]]
+        links = []
+        if len(a) and len(b):
+            common = _common(list(a["shingles"]), list(b["shingles"]))
+            size_a, size_b = (x["shingles"].map(len).to_numpy() for x in (a, b))
+            near = common / (size_a[:, None] + size_b - common.astype(np.float64)) >= threshold
+            nodes, components = b["node"].to_numpy(), b["component"].to_numpy()
+            for node, component, row in zip(a["node"], a["component"], near):
+                row = row & (components != component)
+                _, first = np.unique(components[row], return_index=True)
+                links += [(node, other_node) for other_node in nodes[row][first]]
+        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+    schema = "u long, v long, center long, component long, outside boolean"
+    found = checkpoint(_in_blocks(members, "bucket", nodes.select("node", "sketch")).applyInPandas(compare, schema).distinct())
+    again = found.where("u = v").select("center", F.col("u").alias("node"), "component", "outside")
+    shingles = _shingles_of(again.select("node").distinct(), nodes, docs)
+    return found.where("u != v").select("u", "v").unionByName(
+        _in_blocks(again, "center", shingles).applyInPandas(compare_shingles, "u long, v long")
+    )
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -207,11 +312,13 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     width = 4 * BAND_SIZE
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("bands", 1 + i * width, width)) for i in range(BANDS)])
-    signature = F.md5(F.concat("bands", "sketch")).alias("signature")
-    rows = checkpoint(sketch_documents(docs).select("row", "doc_id", "sketch", keys.alias("keys"), signature))
+    signature = F.md5(F.concat("bands", "sketch", F.encode(F.col("whole").cast("string"), "utf-8"))).alias("signature")
+    rows = checkpoint(sketch_documents(docs).select("row", "doc_id", "text_key", "sketch", keys.alias("keys"), signature))
     worded = rows.where("signature is not null")
     nodes = checkpoint(
-        worded.groupBy("signature").agg(F.min("row").alias("node"), F.any_value("keys").alias("keys"), F.any_value("sketch").alias("sketch"))
+        worded.groupBy("signature").agg(
+            F.min("row").alias("node"), *[F.any_value(c).alias(c) for c in ("text_key", "keys", "sketch")]
+        )
     )
     sketches = nodes.select("node", "sketch")
     buckets = nodes.select("node", F.explode("keys").alias("bucket"))
@@ -219,9 +326,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     buckets = checkpoint(buckets.join(shared, "bucket"))
 
     links, centers = _central_links(buckets, sketches, threshold)
-    links = checkpoint(links)
+    links = checkpoint(_settled(links, nodes, docs, threshold))
     groups = checkpoint(connected_components(buckets.select("node").distinct(), links))
-    more = checkpoint(_block_links(buckets, centers, groups, sketches, threshold))
+    more = checkpoint(_block_links(buckets, centers, groups, nodes, docs, threshold))
     if not more.isEmpty():
         # The groups found so far stand for their links.
         stars = groups.where("node != component").select(F.col("node").alias("u"), F.col("component").alias("v"))

@@ -24,6 +24,7 @@ _TO_SPACE = bytes.maketrans(_GAPS, b" " * len(_GAPS))
 _ARROW = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(),
     "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
+    "array<long>": pa.list_(pa.int64()),
 }
 _MULTIPLIER = 0x9E3779B97F4A7C15
 

@@ -63,5 +63,36 @@ def test_classes(spark):
     assert sum(x.kept for x in classes.values()) == len({x.class_id for x in classes.values()})
 
 
+def test_pairs_near_the_threshold(spark):
+    """Pairs with a similarity just above and just below 0.8, each of unrelated words."""
+    r = random.Random(3)
+    texts, similar = [], []
+    for pair in range(120):
+        words = [f"p{pair}w{k}" for k in range(204)]
+        n = 22 if pair % 2 else 23  # 200 shingles each, of which 178 or 177 are common
+        cut = r.randrange(2)
+        other = words[:-n] + [f"p{pair}x{k}" for k in range(n)] if cut else [f"p{pair}x{k}" for k in range(n)] + words[n:]
+        texts += [" ".join(words), " ".join(other)]
+        similar.append(_similarity(*texts[-2:]) >= 0.8)
+    assert 0 < sum(similar) < len(similar)
+    got = {x.doc_id: x.class_size for x in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[2 * i] == 2 for i in range(len(similar))] == similar
+
+
+def test_pairs_near_the_threshold_beside_a_larger_group(spark):
+    """The last text of each family is like one copy of an original, but not like the original."""
+    texts, similar = [], []
+    for family in range(16):
+        words = [f"f{family}w{k}" for k in range(204)]
+        texts += [" ".join(words[:-1] + [f"f{family}c{k}"]) for k in range(6)]
+        copy = words[:-12] + [f"f{family}x{k}" for k in range(12)]
+        n = 22 if family % 2 else 23
+        texts += [" ".join(copy), " ".join([f"f{family}y{k}" for k in range(n)] + copy[n:])]
+        similar.append(_similarity(*texts[-2:]) >= 0.8)
+    assert 0 < sum(similar) < len(similar)
+    got = {x.doc_id: x.class_size for x in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[8 * i] for i in range(len(similar))] == [8 if s else 7 for s in similar]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0

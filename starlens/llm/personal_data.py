@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have formats
 that regular expressions and checksums recognise. These finds are the seeds of
-a bootstrap: the two words before a seed are a lexical pattern. All tokens
+a bootstrap: the two words before a seed are a lexical pattern, in which marks
+stand for earlier identifiers and for the start of the text. All tokens
 that look like identifiers form a graph with the patterns they follow, and
 scores pass back and forth between both: a pattern is as good as the
 identifiers it introduces, an identifier as good as its best pattern.
@@ -31,6 +32,8 @@ FORMATS = {
 # A token with an @ or at least five digits.
 IDENTIFIER = ("@|[0-9]", r"(?<!\S)(?=[^\s@]*+@|(?:[^\s0-9]*+[0-9]){5})\S++")
 DISCOVERED = "context"
+# Marks in patterns; a word with an @ is an identifier, so no other word looks like them.
+EARLIER, START = " @ ", "@@ @@ "
 
 ROUNDS = 3
 MIN_SEEDS = 5
@@ -83,15 +86,19 @@ def _spans(docs: DataFrame) -> DataFrame:
     up_to = Window.partitionBy("row", "kind").orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
     match = F.col("_m.match")
     end = F.sum(F.col("_m.gap.size") + F.length(match)).over(up_to)
-    spans = found.select("row", "kind", match.alias("match"), F.col("_m.gap.end").alias("gap"), end.alias("end"))
+    in_order = Window.partitionBy("row", "kind").orderBy("_n")
+    gap, last = F.col("_m.gap.end"), F.lag("_m.gap.end").over(in_order)
+    # The gap before the last match is enough: with that match and its mark, there are always two words.
+    lead = F.when(F.col("_n") == 0, START).otherwise(F.concat(F.when(F.col("_n") == 1, START).otherwise(EARLIER), last, F.lit(EARLIER)))
+    spans = found.select("row", "kind", match.alias("match"), F.concat(lead, gap).alias("gap"), end.alias("end"))
     spans = spans.withColumn("start", F.col("end") - F.length("match")).where(_valid())
     words = F.split(F.trim(F.regexp_replace(F.lower("gap"), r"\s+", " ")), " ")
-    return spans.select("row", "kind", "start", "end", "match", F.when(F.size(words) > 1, F.array_join(F.slice(words, -2, 2), " ")).alias("before"))
+    return spans.select("row", "kind", "start", "end", "match", F.array_join(F.slice(words, -2, 2), " ").alias("before"))
 
 
 def _trusted_patterns(tokens: DataFrame) -> DataFrame:
     """``before``: patterns of high confidence, from ``before, match, seed`` rows."""
-    edges = tokens.where("before is not null").groupBy("before", F.xxhash64("match").alias("token"))
+    edges = tokens.groupBy("before", F.xxhash64("match").alias("token"))
     edges = checkpoint(edges.agg(F.max(F.col("seed").cast("double")).alias("seed")))
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):

@@ -50,3 +50,12 @@ def test_identifiers_in_known_phrases(spark):
     spans = {r.doc_id: r.spans for r in got.collect()}
     assert spans[0] == "email:17:35" and spans[9] == "context:17:37" and spans[10] == ""
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_identifiers_close_to_each_other(spark):
+    """Contacts that follow another identifier or begin the text; the last of each kind is written unusually."""
+    texts = [f"number 1234{i} contact anna{i}@mail.example" for i in range(9)] + ["number 12349 contact 5551234"]
+    texts += [f"mail bert{i}@mail.example" for i in range(9)] + ["mail 5559876"]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in got.collect()}
+    assert spans[9] == "context:21:28" and spans[19] == "context:5:12"

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import decontaminate, exact_dedup, language, licenses, near_dedup, packing, personal_data, secrets, toxicity
+from starlens.llm import (
+    clustering,
+    decontaminate,
+    exact_dedup,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    personal_data,
+    secrets,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +84,13 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, keys and other secrets in every document."""
     return secrets.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 40 k-means centroids for every embedding."""
+    return clustering.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its four main components, with unit variance."""
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))

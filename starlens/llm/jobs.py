@@ -11,6 +11,7 @@ from starlens.llm import (
     exact_dedup,
     language,
     licenses,
+    main_text,
     near_dedup,
     packing,
     personal_data,
@@ -94,3 +95,8 @@ def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along its four main components, with unit variance."""
     return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_text(_table(spark, tables_dir, "pages"))

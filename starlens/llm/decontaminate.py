@@ -6,9 +6,10 @@ position. Two texts that share ``GRAM + WINDOW - 1`` consecutive words share
 all hashes of that stretch and so its smallest one: no shared passage of that
 length is missed, while only about one hash in five is kept.
 
-Joining the fingerprints of documents and benchmark items gives, for each
-match, how the two texts lie relative to each other. There the hit is extended
-by comparing the words themselves, so hash collisions never count.
+Joining the fingerprints of documents and benchmark items gives the places in
+documents where a shared passage may lie. Each hit is extended from there: the
+passages of full length around it are compared with those of the items, by two
+independent 64-bit hashes of their words.
 
 Items shorter than that have no complete window. They are looked for in the
 documents that hold their longest word.
@@ -19,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.texts import keyed, words
+from starlens.llm.texts import keyed, likely_matches, words
+from starlens.session import checkpoint
 
 GRAM, WINDOW = 5, 9
 PASSAGE = GRAM + WINDOW - 1
@@ -71,38 +73,49 @@ def fingerprints(texts: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``row, item_id, item_words, shift``: where an item may lie in a document (null: anywhere)."""
-    long_items = items.where(F.size("item_words") >= PASSAGE)
-    of_items = fingerprints(long_items.withColumn("words", F.col("item_words")), ["item_id", "item_words"])
-    of_docs = fingerprints(docs.select("row", words(F.col("text")).alias("words")), ["row"])
-    seeds = of_docs.join(of_items.withColumnRenamed("at", "item_at"), "hash").select(
-        "row", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")
-    )
-    longest = F.array_max(F.transform("item_words", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
-    short_items = items.where(F.size("item_words") < PASSAGE).withColumn("_word", longest)
-    vocabulary = docs.select("row", F.explode(F.array_distinct(words(F.col("text")))).alias("_word"))
-    anchored = vocabulary.join(short_items, "_word").select(
-        "row", "item_id", "item_words", F.lit(None).cast("int").alias("shift")
-    )
-    return seeds.unionByName(anchored).distinct()
+def _passages(starts: Column) -> Column:
+    """``at, a, b``: start and hashes of the passages of ``size`` words that start at the given words."""
+
+    def passage(at: Column) -> Column:
+        own = F.slice("words", at + 1, F.col("size"))
+        return F.struct(at.alias("at"), F.xxhash64(F.lit(1), own).alias("a"), F.xxhash64(F.lit(2), own).alias("b"))
+
+    return F.transform(starts, passage)
 
 
-def _hit_words() -> Column:
-    """Positions of the document's words that lie in an occurrence of a window of the item."""
-    n_doc, n_item = F.size("words"), F.size("item_words")
-    size = F.least(F.lit(PASSAGE), n_item)
-    # A window of the item, or for short items any place in the document, numbered in the document.
-    first = F.when(F.col("shift").isNull(), 0).otherwise(F.greatest(F.col("shift"), F.lit(0)))
-    last = F.least(n_doc, F.coalesce(F.col("shift") + n_item, n_doc)) - size
+def _item_passages(items: DataFrame) -> DataFrame:
+    """``size, a, b, items``: the distinct passages of all items, with the ids of those that hold them."""
+    sized = items.withColumn("size", F.least(F.lit(PASSAGE), F.size("words")))
+    every = F.explode(_passages(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
+    found = sized.select(F.col("item_id").cast("string").alias("item_id"), "size", every.alias("p"))
+    return found.groupBy("size", "p.a", "p.b").agg(F.collect_set("item_id").alias("items"))
+
+
+def _places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``row, size, seeds``: documents that may hold item passages of ``size`` words.
+
+    ``seeds`` are the places of shared fingerprints; it is null for short
+    items, which may lie anywhere.
+    """
+    of_items = fingerprints(items.where(F.size("words") >= PASSAGE), []).select("hash").distinct()
+    of_docs = fingerprints(docs.select("row", words(F.col("text")).alias("words")), ["row"])
+    long = of_docs.join(of_items, "hash").groupBy("row").agg(F.collect_set("at").alias("seeds"))
+    short_items = items.where(F.size("words") < PASSAGE)
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("w"))))["w"]
+    anchors = short_items.select(longest.alias("_word"), F.size("words").alias("size")).distinct()
+    vocabulary = docs.select("row", F.explode(F.array_distinct(words(F.col("text")))).alias("_word"))
+    short = vocabulary.join(anchors, "_word").select("row", "size").distinct()
+    return long.select("row", F.lit(PASSAGE).alias("size"), "seeds").unionByName(short, allowMissingColumns=True)
 
-    def in_item(at: Column) -> Column:
-        return F.slice("item_words", F.coalesce(at - F.col("shift"), F.lit(0)) + 1, size)
 
-    starts = F.filter(F.sequence(first, last), lambda at: F.slice("words", at + 1, size) == in_item(at))
-    return F.when(
-        last >= first, F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + size - 1))))
+def _starts() -> Column:
+    """Where passages of ``size`` words that hold one of the ``seeds`` can start."""
+    last = F.size("words") - F.col("size")
+    around = F.transform(
+        "seeds", lambda at: F.sequence(F.greatest(at - (PASSAGE - GRAM), F.lit(0)), F.least(at, last))
     )
+    anywhere = F.when(last >= 0, F.sequence(F.lit(0), last))
+    return F.when(F.col("seeds").isNull(), anywhere).otherwise(F.array_distinct(F.flatten(around)))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,17 +130,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     reported each; items that share an ``item_id`` count once.
     """
     docs = keyed(docs)
-    items = benchmark.select("item_id", words(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
-    found = (
-        docs.select("row", "text")
-        .join(_candidates(docs, items), "row")
-        .withColumn("words", words(F.col("text")))
-        .select("row", "item_id", _hit_words().alias("hit"))
-        .where(F.size("hit") > 0)
+    items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    places = checkpoint(_places(docs, items))
+    texts = likely_matches(docs.select("row", "text"), places, "row").join(places, "row")
+    tried = texts.select("row", "size", "seeds", words(F.col("text")).alias("words")).select(
+        "row", "size", F.explode(_passages(_starts())).alias("p")
     )
+    found = tried.select("row", "size", "p.*").join(_item_passages(items), ["size", "a", "b"])
     hits = found.groupBy("row").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1))))).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     counted = docs.select("row", "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))

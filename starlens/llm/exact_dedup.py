@@ -60,7 +60,7 @@ def _hashes_separate(rows: DataFrame, blocks: DataFrame, size: int, hashes, seed
 
 
 def name_documents(docs: DataFrame, block_chars: int = 4096, hashes=_hashes) -> DataFrame:
-    """``doc_id, text_sha256, identity``: one row per input row.
+    """``row, doc_id, text_sha256, identity``: one row per input row, numbered in ``row``.
 
     ``identity`` is equal for two rows exactly if their texts are equal after
     lower-casing A-Z; a null text counts as empty. ``text_sha256`` is the
@@ -103,23 +103,22 @@ def name_documents(docs: DataFrame, block_chars: int = 4096, hashes=_hashes) ->
             )
             .withColumnRenamed("half", "pos")
         )
-    return slim.select("row", "doc_id", "text_sha256").join(identity, "row").drop("row")
+    return slim.select("row", "doc_id", "text_sha256").join(identity, "row")
 
 
 def exact_duplicates(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256``: one row per input row.
 
     Texts are equal if they are identical after lower-casing A-Z; null counts
-    as empty. Of each group the row with the largest doc_id stays. If a doc_id
-    itself is repeated, all its rows are marked alike. Where every doc_id of a
-    group is null, keep_id is null and its rows are kept.
+    as empty. Of each group the row with the largest doc_id stays, a null being
+    smaller than any other. Of rows that share that doc_id too, one stays.
     """
     named = checkpoint(name_documents(docs, block_chars))
-    groups = named.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = named.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("_kept"), F.count(F.lit(1)).alias("group_size"))
     return named.join(groups, "identity").select(
         "doc_id",
-        "keep_id",
+        F.col("_kept.doc_id").alias("keep_id"),
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("row") == F.col("_kept.row")).alias("kept"),
         "text_sha256",
     )

@@ -68,7 +68,7 @@ def train(labelled: DataFrame, buckets: int = BUCKETS, smoothing: float = 0.5) -
         return out
 
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counted = map_texts(rows, count, {"lang": "string", "bucket": "int", "n": "long"}, max_bytes=16_000_000)
+    counted = map_texts(rows, count, {"lang": "string", "bucket": "int", "n": "long"})
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.zeros((buckets, len(languages)))

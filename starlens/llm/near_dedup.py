@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.llm.texts import hash_words, map_texts, mix
+from starlens.llm.texts import hash_words, likely_matches, map_texts, mix
 from starlens.operators.graph import connected_components
 from starlens.session import checkpoint
 
@@ -139,14 +139,15 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _text_key() -> Column:
-    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+    return F.xxhash64("doc_id", "text")
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, text_key, bands, sketch, whole``: a row per document.
+    """``row, doc_id, text_key, bands, sketch, whole, weight``: a row per document.
 
     ``bands`` has the band values and ``sketch`` four bits per coordinate (both
-    null without words), ``whole`` is a hash of all shingles together.
+    null without words), ``whole`` is a hash of all shingles together and
+    ``weight`` their number.
     """
 
     def work(batch) -> dict:
@@ -163,12 +164,16 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
             "whole": whole.view(np.int64),
+            "weight": np.bincount(owner, minlength=len(batch)),
             "bands": [b.tobytes() if w else None for b, w in zip(bands, worded)],
             "sketch": [s.tobytes() if w else None for s, w in zip(sketch, worded)],
         }
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), _text_key().alias("text_key"), "text")
-    columns = {"row": "long", "doc_id": "long", "text_key": "long", "bands": "binary", "sketch": "binary", "whole": "long"}
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _text_key().alias("text_key"), "text")
+    columns = {
+        "row": "long", "doc_id": rows.schema["doc_id"].dataType.simpleString(), "text_key": "long",
+        "bands": "binary", "sketch": "binary", "whole": "long", "weight": "long",
+    }
     return map_texts(rows, work, columns)
 
 
@@ -181,8 +186,9 @@ def _shingles_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
         units = units[np.argsort(owner, kind="stable")].view(np.int64)
         return {"node": batch.column("node"), "shingles": np.split(units, ends[:-1])}
 
-    keys = wanted.join(nodes.select("node", "text_key"), "node")
-    texts = docs.select(_text_key().alias("text_key"), "text").join(keys, "text_key").select("node", "text")
+    keys = checkpoint(wanted.join(nodes.select("node", "text_key"), "node"))
+    texts = likely_matches(docs.select(_text_key().alias("text_key"), "text"), keys, "text_key")
+    texts = texts.join(keys, "text_key").select("node", "text")
     # Rows that repeat both doc_id and text are found once each.
     return checkpoint(map_texts(texts, work, {"node": "long", "shingles": "array<long>"}).dropDuplicates(["node"]))
 
@@ -230,7 +236,9 @@ def _in_blocks(members: DataFrame, key: str, details: DataFrame):
 
     left = dealt(open_members.where("outside"), "i", "n_outside", "j", "n", True)
     right = dealt(open_members, "j", "n", "i", "n_outside", False)
-    return left.unionByName(right).join(details, "node").groupBy(key, "i", "j")
+    # Comparing takes long for its bytes, so blocks are spread by number, not by size.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.unionByName(right).join(details, "node").repartition(n_tasks, key, "i", "j").groupBy(key, "i", "j")
 
 
 def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -263,14 +271,20 @@ def _block_links(buckets: DataFrame, centers: DataFrame, groups: DataFrame, node
         a, b = block[block["left"]], block[~block["left"]]
         links, unsure_a, unsure_b = [], np.zeros(len(a), bool), np.zeros(len(b), bool)
         if len(a) and len(b):
+            # Texts whose weights differ too much cannot be similar; the others are next to each other.
+            b = b.sort_values("weight")
             other, nodes, components = _sketches(b["sketch"]), b["node"].to_numpy(), b["component"].to_numpy()
+            first = np.searchsorted(b["weight"], np.floor(a["weight"] * threshold))
+            last = np.searchsorted(b["weight"], np.ceil(a["weight"] / threshold), side="right")
             for k, (node, component, sketch) in enumerate(zip(a["node"], a["component"], _sketches(a["sketch"]))):
-                estimates = _similarity(sketch, other)
+                near = slice(first[k], last[k])
+                estimates = np.zeros(len(b))
+                estimates[near] = _similarity(sketch, other[near])
                 apart = components != component
                 sure = apart & (estimates >= threshold + MARGIN)
                 # One link to each group says as much as links to all its nodes.
-                linked, first = np.unique(components[sure], return_index=True)
-                links += [(node, other_node) for other_node in nodes[sure][first]]
+                linked, one_each = np.unique(components[sure], return_index=True)
+                links += [(node, other_node) for other_node in nodes[sure][one_each]]
                 unsure = apart & (estimates >= threshold - MARGIN) & ~np.isin(components, linked)
                 unsure_a[k] = unsure.any()
                 unsure_b |= unsure
@@ -294,7 +308,7 @@ def _block_links(buckets: DataFrame, centers: DataFrame, groups: DataFrame, node
         return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
 
     schema = "u long, v long, center long, component long, outside boolean"
-    found = checkpoint(_in_blocks(members, "bucket", nodes.select("node", "sketch")).applyInPandas(compare, schema).distinct())
+    found = checkpoint(_in_blocks(members, "bucket", nodes.select("node", "sketch", "weight")).applyInPandas(compare, schema).distinct())
     again = found.where("u = v").select("center", F.col("u").alias("node"), "component", "outside")
     shingles = _shingles_of(again.select("node").distinct(), nodes, docs)
     return found.where("u != v").select("u", "v").unionByName(
@@ -306,18 +320,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, class_id, class_size, kept``: one row per document.
 
     Documents are in one class if a chain of links of at least ``threshold``
-    connects them. The largest doc_id of a class is its ``class_id`` and stays.
-    Texts without words (null and empty ones too) have no duplicates. If rows
-    repeat a doc_id, they are marked alike within a class.
+    connects them. The largest doc_id of a class is its ``class_id``, and its
+    row stays; of rows that share that doc_id, one stays. Texts without words
+    (null and empty ones too) have no duplicates.
     """
     width = 4 * BAND_SIZE
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("bands", 1 + i * width, width)) for i in range(BANDS)])
     signature = F.md5(F.concat("bands", "sketch", F.encode(F.col("whole").cast("string"), "utf-8"))).alias("signature")
-    rows = checkpoint(sketch_documents(docs).select("row", "doc_id", "text_key", "sketch", keys.alias("keys"), signature))
+    rows = checkpoint(sketch_documents(docs).select("row", "doc_id", "text_key", "sketch", "weight", keys.alias("keys"), signature))
     worded = rows.where("signature is not null")
     nodes = checkpoint(
         worded.groupBy("signature").agg(
-            F.min("row").alias("node"), *[F.any_value(c).alias(c) for c in ("text_key", "keys", "sketch")]
+            F.min("row").alias("node"), *[F.any_value(c).alias(c) for c in ("text_key", "keys", "sketch", "weight")]
         )
     )
     sketches = nodes.select("node", "sketch")
@@ -338,7 +352,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     classes = classes.join(groups, "node", "left").select("row", "doc_id", F.coalesce("component", "node").alias("component"))
     alone = rows.where("signature is null").select("row", "doc_id", F.col("row").alias("component"))
     members = checkpoint(classes.unionByName(alone))
-    sizes = members.groupBy("component").agg(F.max("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    sizes = members.groupBy("component").agg(F.max(F.struct("doc_id", "row")).alias("_kept"), F.count(F.lit(1)).alias("class_size"))
     return members.join(sizes, "component").select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept")
+        "doc_id", F.col("_kept.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("_kept.row")).alias("kept")
     )

@@ -56,6 +56,11 @@ def test_tables(spark, data_dir):
     _check(spark, read("documents")[:300], read("benchmark"))
 
 
+def test_one_word_repeated(spark):
+    docs = [(1, "w " * 50_000), (2, "w " * 12), (3, "w " * 13 + "v " * 300), (4, "w v " * 20_000)]
+    _check(spark, docs, [(1, "w " * 40), (2, "v"), (3, "w v " * 30)])
+
+
 def test_empty_tables(spark):
     _check(spark, [], [(1, "a")])
     _check(spark, [(1, "a")], [])

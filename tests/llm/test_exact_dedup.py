@@ -43,6 +43,15 @@ def test_clashing_hashes_start_again(spark):
 
 
 @pytest.mark.parametrize("n", [0, 3])
-def test_empty_table_and_repeated_rows(spark, n):
+def test_one_of_repeated_rows_stays(spark, n):
     got = exact_duplicates(spark.createDataFrame([(1, "x", None, None)] * n, SCHEMA)).collect()
-    assert [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in got] == [(1, 1, 3, True)] * n
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == [(1, 1, 3, k > 1) for k in range(n)]
+
+
+def test_copies_without_an_id_and_long_texts(spark):
+    long = "word " * 400_000  # hundreds of blocks at the default size
+    rows = [(None, "x"), (None, "X"), (2, long + "a"), (1, long + "A"), (3, long + "b")]
+    got = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.keep_id, r.group_size, r.kept) for r in got) == [
+        (0, None, 2, False), (0, None, 2, True), (1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True),
+    ]

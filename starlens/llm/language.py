@@ -90,7 +90,10 @@ def classify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str],
     if not known or not model.languages:
         return langs, scores
     grams, starts = gram_buckets([texts[i] for i in known], len(model.log_probs) - 1)
-    logs = sum(np.add.reduceat(model.log_probs[row], starts, axis=0, dtype=np.float64) for row in grams)
+    if len(known) == 1:  # of any length: counting first needs no row per character
+        logs = np.bincount(grams.ravel(), minlength=len(model.log_probs))[None].astype(np.float64) @ model.log_probs
+    else:
+        logs = sum(np.add.reduceat(model.log_probs[row], starts, axis=0, dtype=np.float64) for row in grams)
     logs += model.log_priors
     best = logs.argmax(axis=1)
     scores[known] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
@@ -112,4 +115,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
         langs, scores = classify(shared.value, texts)
         return {"lang_pred": langs, "score": scores}
 
-    return text_udf(work, {"lang_pred": "string", "score": "double"})(F.col(text))
+    # Scoring takes a row of all languages per character.
+    max_chars = 8_000_000 // max(len(model.languages), 4)
+    return text_udf(work, {"lang_pred": "string", "score": "double"}, max_chars)(F.col(text))

@@ -176,11 +176,12 @@ def assign_sequences(pieces: DataFrame, size: int = SEQUENCE_TOKENS, classes: in
     ``pieces`` needs ``doc_id, start, length, ids_crc32`` with lengths of 1 to
     ``size`` and must give the same rows each time it is read.
     """
-    unit = -(-size // classes)
-    sized = pieces.withColumn("_size", F.ceil(F.col("length") / unit).cast("int"))
+    classes = min(classes, size)
+    # Lengths are rounded up to the next class, so classes that fit together also fit in tokens.
+    sized = pieces.withColumn("_size", F.ceil(F.col("length") * classes / size).cast("int"))
     histogram = {r["_size"]: r["count"] for r in sized.groupBy("_size").count().collect()}
     shares, filled, sequences = [], dict.fromkeys(histogram, 0), 0
-    for count, pattern in plan_sequences(histogram, size // unit):
+    for count, pattern in plan_sequences(histogram, classes):
         place = 0
         for piece_size, n in pattern.items():
             shares.append((piece_size, filled[piece_size], filled[piece_size] + n * count, n, sequences, place))

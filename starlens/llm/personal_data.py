@@ -6,7 +6,8 @@ a bootstrap: the two words before a seed are a lexical pattern, in which marks
 stand for earlier identifiers and for the start of the text. All tokens
 that look like identifiers form a graph with the patterns they follow, and
 scores pass back and forth between both: a pattern is as good as the
-identifiers it introduces, an identifier as good as its best pattern.
+identifiers it introduces, an identifier as good as the best pattern that
+introduces it elsewhere, so no pattern can confirm itself.
 Tokens introduced by patterns of high confidence are reported too.
 
 Everything is column expressions, joins and aggregations. A match's position
@@ -32,6 +33,7 @@ FORMATS = {
 # A token with an @ or at least five digits.
 IDENTIFIER = ("@|[0-9]", r"(?<!\S)(?=[^\s@]*+@|(?:[^\s0-9]*+[0-9]){5})\S++")
 DISCOVERED = "context"
+LAST_WORDS = r"(?<!\S)(?:\S++\s++)?\S*+\s*+\z"  # the last two
 # Marks in patterns; a word with an @ is an identifier, so no other word looks like them.
 EARLIER, START = " @ ", "@@ @@ "
 
@@ -43,7 +45,7 @@ MIN_CONFIDENCE = 0.8
 def _matches(kind: str, needs: str, pattern: str) -> Column:
     """All matches of a text with the length and the last words of the gap before each."""
     gaps = F.transform(
-        F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("size"), F.right(g, F.lit(80)).alias("end"))
+        F.split("text", pattern, -1), lambda g: F.struct(F.length(g).alias("size"), F.regexp_extract(g, LAST_WORDS, 0).alias("end"))
     )
     found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))
     return F.struct(F.lit(kind).alias("kind"), F.when(F.col("text").rlike(needs), found).alias("found"))
@@ -103,9 +105,14 @@ def _trusted_patterns(tokens: DataFrame) -> DataFrame:
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("before").agg(F.avg("score").alias("confidence"), F.sum("seed").alias("seeds"))
-        patterns = patterns.where(F.col("seeds") >= MIN_SEEDS)
-        best = edges.join(patterns, "before").groupBy("token").agg(F.max("confidence").alias("best"))
-        scored = edges.join(best, "token", "left").withColumn("score", F.greatest("seed", F.coalesce("best", F.lit(0.0))))
+        patterns = checkpoint(patterns.where(F.col("seeds") >= MIN_SEEDS))
+        rated = edges.join(patterns, "before")
+        best = rated.groupBy("token").agg(F.max(F.struct("confidence", "before")).alias("best"))
+        second = rated.join(best, "token").where(F.col("before") != F.col("best.before"))
+        second = second.groupBy("token").agg(F.max("confidence").alias("second"))
+        elsewhere = F.when(F.col("before") == F.col("best.before"), F.col("second")).otherwise(F.col("best.confidence"))
+        scored = edges.join(best, "token", "left").join(second, "token", "left")
+        scored = scored.withColumn("score", F.greatest("seed", F.coalesce(elsewhere, F.lit(0.0))))
     return patterns.where(F.col("confidence") >= MIN_CONFIDENCE).select("before")
 
 
@@ -115,7 +122,8 @@ def find_spans(docs: DataFrame) -> DataFrame:
     known = F.col("kind") != DISCOVERED
     in_order = Window.partitionBy("row").orderBy("start", "end")
     so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # In falling order, so that each frame only grows.
+    from_here = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     seed = (F.max(F.when(known, F.col("end"))).over(so_far) > F.col("start")) | (
         F.min(F.when(known, F.col("start"))).over(from_here) < F.col("end")
     )

@@ -158,17 +158,17 @@ def text_udf(work: Callable[[list], dict], columns: dict[str, str], max_chars: i
     """A column function that turns a text column into a struct of ``columns``.
 
     ``work`` gets a list of texts (None for null) of about ``max_chars``
-    characters together and returns a list or array per column.
+    characters together, or one longer text, and returns a list or array per column.
     """
 
     def run(texts: pd.Series) -> pd.DataFrame:
         parts, values = [], texts.tolist()
         cuts, size = [0], 0
         for i, text in enumerate(values):
-            size += len(text or "")
-            if size > max_chars:
-                cuts.append(i + 1)
+            if size and size + len(text or "") > max_chars:
+                cuts.append(i)
                 size = 0
+            size += len(text or "")
         for start, end in zip(cuts, [*cuts[1:], len(values)]):
             if end > start:
                 parts.append(pd.DataFrame(work(values[start:end]), columns=list(columns)))

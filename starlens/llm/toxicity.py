@@ -3,7 +3,8 @@
 The categories have an order. Each has a logistic regression on the text's
 features and on the probabilities of all earlier categories. For training,
 these probabilities are out-of-fold predictions: each row's come from a model
-that has not seen the row, so later models learn how far to trust them.
+that has not seen the row's text, so later models learn how far to trust them.
+Equal texts are one example with a weight, and share a fold.
 
 Features are the presence of telling words and word beginnings, chosen per
 category by how far their document frequencies differ between both labels, and
@@ -62,15 +63,18 @@ def _buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (both % np.uint64(BUCKETS)).astype(np.int64), 2 * starts
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.05) -> np.ndarray:
-    """Weights of a logistic regression with a squared penalty, by Newton's method; the last is the intercept."""
+def _fit(x: np.ndarray, y: np.ndarray, n: np.ndarray, penalty: float = 0.05) -> np.ndarray:
+    """Weights of a logistic regression with a squared penalty, by Newton's method; the last is the intercept.
+
+    ``n`` is how often each row counts.
+    """
     x = np.column_stack((x, np.ones(len(x))))
     ridge = np.full(x.shape[1], penalty)
     ridge[-1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = _sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (n * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -85,16 +89,16 @@ def _predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return _sigmoid(x @ w[:-1] + w[-1])
 
 
-def _best_threshold(p: np.ndarray, y: np.ndarray) -> float:
+def _best_threshold(p: np.ndarray, y: np.ndarray, n: np.ndarray) -> float:
     """The probability from which on predicting the category gives the best F1 score; 0.5 without examples."""
     if not y.any():
         return 0.5
     grid = np.arange(0.1, 0.9, 0.05)
-    return float(grid[np.argmax([2 * (y * (p >= t)).sum() / (y.sum() + (p >= t).sum()) for t in grid])])
+    return float(grid[np.argmax([2 * (n * y * (p >= t)).sum() / ((n * y).sum() + (n * (p >= t)).sum()) for t in grid])])
 
 
 def _telling(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """Buckets whose document frequency differs most, in standard errors, between both labels."""
+    """Buckets whose frequency in different texts differs most, in standard errors, between both labels."""
     if not 0 < y.sum() < len(y):
         return np.zeros(0, np.int64)
     seen = [np.bincount(np.concatenate([r for r, v in zip(rows, y) if v == k]), minlength=BUCKETS) for k in (0, 1)]
@@ -109,22 +113,26 @@ def _telling(rows: list[np.ndarray], y: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, categories: list[str], max_rows: int = MAX_TRAINING_ROWS) -> ToxicityChain:
     """Fit the chain to rows with ``text`` and one 0/1 column per category, in that order.
 
-    About ``max_rows`` of the rows are used, chosen by a hash of the text; rows
-    with a null label are not. A category with one label only gets that label's
-    share as its constant probability.
+    Rows with a null label are not used. Rows that are equal in text and labels
+    are one example that counts as often as they occur. If there are more than
+    ``max_rows`` different texts, about that many are chosen by their hashes; the
+    same rows always give the same model. A category with one label only gets that
+    label's share as its constant probability, and so does every category, with
+    share 0, if there are no rows.
     """
-    rows = labelled.select("text", *categories).dropna(subset=categories)
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    picked = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = labelled.select("text", *categories).dropna(subset=categories).withColumn("_hash", F.xxhash64("text"))
+    share = min(1.0, max_rows / max(rows.select("_hash").distinct().count(), 1))
+    picked = rows.where(F.pmod(F.xxhash64("_hash"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = picked.groupBy("_hash", *categories).agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("_n"))
 
     def features(batch) -> dict:
         texts = batch.column("text").to_pylist()
         buckets, starts = _buckets(texts)
         words = [np.unique(buckets[a:b]).astype("<i4").tobytes() for a, b in zip(starts, starts[1:])]
-        return {"_words": words, "_style": [s.tobytes() for s in _style(texts)], **{c: batch.column(c) for c in categories}}
+        return {"_words": words, "_style": [s.tobytes() for s in _style(texts)], **{c: batch.column(c) for c in ("_hash", "_n", *categories)}}
 
-    kinds = {"_words": "binary", "_style": "binary", **dict.fromkeys(categories, "int")}
-    table = map_texts(picked, features, kinds).toPandas()
+    kinds = {"_words": "binary", "_style": "binary", "_hash": "long", "_n": "long", **dict.fromkeys(categories, "int")}
+    table = map_texts(picked, features, kinds).toPandas().sort_values(["_hash", *categories], ignore_index=True)
     words = [np.frombuffer(w, "<i4").astype(np.int64) for w in table["_words"]]
     labels = {c: table[c].to_numpy(float) for c in categories}
     telling = np.unique(np.concatenate([_telling(words, labels[c]) for c in categories])).tolist()
@@ -133,13 +141,13 @@ def train(labelled: DataFrame, categories: list[str], max_rows: int = MAX_TRAINI
     for i, (own, style) in enumerate(zip(words, table["_style"])):
         x[i, [place[b] for b in own.tolist() if b in place]] = 1
         x[i, len(place) :] = np.frombuffer(style)
-    weights, thresholds, fold = [], [], np.arange(len(table)) % FOLDS
+    weights, thresholds, fold, n = [], [], table["_hash"].to_numpy() % FOLDS, table["_n"].to_numpy(float)
     for category in categories:
-        weights.append(_fit(x, labels[category]))
+        weights.append(_fit(x, labels[category], n))
         unseen = np.zeros(len(table))
         for k in range(FOLDS):
-            unseen[fold == k] = _predict(x[fold == k], _fit(x[fold != k], labels[category][fold != k]))
-        thresholds.append(_best_threshold(unseen, labels[category]))
+            unseen[fold == k] = _predict(x[fold == k], _fit(x[fold != k], labels[category][fold != k], n[fold != k]))
+        thresholds.append(_best_threshold(unseen, labels[category], n))
         x = np.column_stack((x, unseen))
     return ToxicityChain(categories, place, weights, thresholds)
 

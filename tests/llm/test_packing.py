@@ -49,3 +49,13 @@ def test_plan_covers_each_piece_once_and_is_tight():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sequence_lengths_that_classes_do_not_divide(spark):
+    """Repeated rows and clashing column names; made-up texts."""
+    docs = spark.createDataFrame([(i % 50, f"word{i} " * (i * 7), 1, 2) for i in range(150)], "doc_id long, text string, length int, offset int")
+    for size in (2047, 100):
+        filled = defaultdict(int)
+        for p in pack_documents(docs, size).collect():
+            filled[p.sequence_id] += p.length
+        assert max(filled.values()) <= size and sum(filled.values()) > 0.9 * size * (len(filled) - 1)

@@ -59,3 +59,20 @@ def test_identifiers_close_to_each_other(spark):
     got = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     spans = {r.doc_id: r.spans for r in got.collect()}
     assert spans[9] == "context:21:28" and spans[19] == "context:5:12"
+
+
+def test_a_pattern_does_not_confirm_itself(spark):
+    """Half of the identifiers after "code number" are known formats, so the others stay unreported; made-up texts."""
+    rows = [f"the code number anna{i}@mail.example here" if i % 2 else f"the code number 98765{i} here" for i in range(40)]
+    got = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert not any("context" in r.spans for r in got)
+
+
+def test_long_words_and_many_identifiers(spark):
+    """Patterns keep long words whole; one text with 60,000 addresses takes time in proportion. Made-up texts."""
+    words = ["a" * 120 + "x", "b" * 120 + "x"]
+    rows = [f"{words[0]} is bert{i}@mail.example" for i in range(9)] + [f"{words[0]} is 5551234", f"{words[1]} is 5551234"]
+    rows.append(" ".join(f"10.0.{i % 250}.1" for i in range(60_000)))
+    docs = spark.createDataFrame([(i, t, "own", 1) for i, t in enumerate(rows)], "doc_id long, text string, kind string, row int")
+    got = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert got[9].spans == "context:125:132" and got[10].spans == "" and got[11].n_ip == 60_000

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from starlens.llm import toxicity
 from starlens.llm.toxicity import rate_toxicity, train
 
 
@@ -28,3 +29,16 @@ def test_odd_rows(spark):
     assert all(r.p.never < 0.2 for r in docs.select(rate_toxicity(docs, chain).alias("p")).collect())
     empty = train(docs.limit(0), ["toxic", "never"])
     assert docs.select(rate_toxicity(docs, empty)).count() == len(rows)
+
+
+def test_equal_texts_share_a_fold_and_count_once_in_the_sample(spark, monkeypatch):
+    """A third of the rows are copies; made-up texts. Models must not depend on how rows are partitioned."""
+    rows = [(f"text {i} {'bad' if i % 3 == 0 else 'good'} words", int(i % 3 == 0), "own", 1) for i in range(400)] + [("copied bad text", 1, "", 1)] * 200
+    docs = spark.createDataFrame(rows, "text string, toxic int, _n string, _hash int")
+    sizes, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda x, y, n: sizes.append((len(x), n.max())) or fit(x, y, n))
+    first, second = (train(docs.repartition(n, "toxic", "text"), ["toxic"]) for n in (2, 5))
+    assert first.place == second.place and (first.weights[0] == second.weights[0]).all()
+    assert sizes[0] == (401, 200) and sorted(n for _, n in sizes[1:6]) == [1, 200, 200, 200, 200]
+    train(docs, ["toxic"], max_rows=100)
+    assert 60 < sizes[12][0] < 140

@@ -17,6 +17,7 @@ from starlens.functions.columns import pair_bucket, utc_month, utc_year
 from starlens.operators import business as biz
 from starlens.operators import graph
 from starlens.operators import reviews as rv
+from starlens.operators.core import dense_core
 from starlens.plans import outputs
 from starlens.session import checkpoint, run_dir
 from starlens.sources.tables import read_table
@@ -470,3 +471,13 @@ def write_rating_files(ratings: DataFrame, base: str) -> DataFrame:
             f"{base}/{side}",
         )
     return written
+
+
+def dense_core_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Clean reviews between users and businesses that each have at least ``k`` partners among the rest.
+
+    Written as a ratings table to ``out_dir``, by default a new folder of the run; a rerun replaces it.
+    """
+    core = dense_core(_clean(spark, tables_dir), k)
+    core = core.select("review_id", "user_id", "business_id", "stars", "user_degree", "business_degree")
+    return spark.read.parquet(outputs.write_table(core, out_dir or run_dir(spark, "dense_core_job")))

@@ -3,9 +3,9 @@
 A review may arrive several times: as exact repeats and as edited versions
 with a later date. One version per ``review_id`` is kept (latest date, then
 higher stars, then greater text; nulls lowest) and validated. Choosing the
-version is a single ``max`` over an ordering struct per review ID, which
-Spark combines map-side before the shuffle, so repeats never need a separate
-``distinct`` pass.
+version is a ``max`` over an ordering struct per review ID, which Spark combines
+map-side before the shuffle, so repeats never need a separate ``distinct`` pass.
+Texts only cross the network for the few reviews whose versions they decide.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import strip_ws
+from starlens.operators.prefilter import likely_matches
 
 QUARANTINE_REASONS = ("empty_id", "null_stars", "bad_stars")
 
@@ -23,9 +24,29 @@ def kept_versions(reviews: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     stars, then greater text (code-point order), nulls lowest in both.
 
     Returns ``review_id, user_id, business_id, stars, date`` plus ``extra``.
-    Struct comparison orders fields left to right with nulls first, which is
-    exactly the tie-break rule; the remaining fields only make the choice
-    deterministic between rows that differ elsewhere.
+    Unless the text is asked for, versions are first compared by date and stars.
+    A digest of each tells whether different ones are left; only these are
+    compared by their texts.
+    """
+    if "text" in extra:
+        return _greatest_versions(reviews, extra)
+    columns = ["user_id", "business_id", *extra]
+    digest = F.xxhash64("text", *columns)
+    best = reviews.groupBy("review_id").agg(
+        F.max(F.struct("date", "stars", digest.alias("_digest"), *columns)).alias("_v"),
+        F.max(F.struct("date", "stars", F.bitwise_not(digest).alias("_digest"))).alias("_other"),
+    )
+    tied = F.col("_v._digest") != F.bitwise_not(F.col("_other._digest"))
+    settled = best.where(~tied).select("review_id", *[F.col(f"_v.{c}").alias(c) for c in ("user_id", "business_id", "stars", "date", *extra)])
+    open_ids = best.where(tied).select("review_id")
+    versions = likely_matches(reviews.select("review_id", "date", "stars", "text", *columns), open_ids, "review_id")
+    return settled.unionByName(_greatest_versions(versions.join(open_ids, "review_id", "left_semi"), extra))
+
+
+def _greatest_versions(reviews: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    """The same by a struct whose fields are compared from left to right, nulls first.
+
+    The fields after the text only make the choice deterministic between rows that differ elsewhere.
     """
     rest = [c for c in extra if c != "text"]
     order = F.struct("date", "stars", "text", "user_id", "business_id", *rest)

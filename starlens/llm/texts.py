@@ -26,7 +26,6 @@ _ARROW = {
     "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary(),
     "array<long>": pa.list_(pa.int64()),
 }
-FILTER_BITS = 1 << 24
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -51,24 +50,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"), "doc_id", "text")
 
 
-def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """``rows`` without nearly all those whose ``key`` does not occur in ``wanted``.
-
-    Used before a join, so that texts which will not match stay out of the
-    shuffle. The filter that is broadcast is a bitmap of ``FILTER_BITS`` bits,
-    whatever the size of ``wanted``; keys that share a bit are let through.
-    """
-
-    def word_and_bit() -> list[Column]:
-        place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-        return [F.floor(place / 64).cast("int").alias("_word"), (place % 64).cast("int").alias("_bit")]
-
-    one = F.lit(1).cast("long")
-    bitmap = wanted.select(*word_and_bit()).groupBy("_word").agg(F.bit_or(F.call_function("shiftleft", one, F.col("_bit"))).alias("_bits"))
-    found = rows.select("*", *word_and_bit()).join(F.broadcast(bitmap), "_word")
-    return found.where(F.getbit("_bits", F.col("_bit")) == 1).select(*rows.columns)
-
-
 def spaced_words(text: str | None) -> bytes:
     """The words of ``text`` as UTF-8, each with one space on either side."""
     found = (text or "").encode("utf-8", "surrogatepass").lower().translate(_TO_SPACE).split()

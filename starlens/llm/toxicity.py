@@ -115,13 +115,14 @@ def train(labelled: DataFrame, categories: list[str], max_rows: int = MAX_TRAINI
 
     Rows with a null label are not used. Rows that are equal in text and labels
     are one example that counts as often as they occur. If there are more than
-    ``max_rows`` different texts, about that many are chosen by their hashes; the
-    same rows always give the same model. A category with one label only gets that
+    ``max_rows`` rows, only that share of the different texts is used, chosen by their
+    hashes; the same rows always give the same model. A category with one label only gets that
     label's share as its constant probability, and so does every category, with
     share 0, if there are no rows.
     """
     rows = labelled.select("text", *categories).dropna(subset=categories).withColumn("_hash", F.xxhash64("text"))
-    share = min(1.0, max_rows / max(rows.select("_hash").distinct().count(), 1))
+    # Counting rows needs no texts, and the filter applies before they are joined with labels.
+    share = min(1.0, max_rows / max(rows.count(), 1))
     picked = rows.where(F.pmod(F.xxhash64("_hash"), F.lit(1_000_000)) < int(share * 1_000_000))
     picked = picked.groupBy("_hash", *categories).agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("_n"))
 

@@ -41,4 +41,4 @@ def test_equal_texts_share_a_fold_and_count_once_in_the_sample(spark, monkeypatc
     assert first.place == second.place and (first.weights[0] == second.weights[0]).all()
     assert sizes[0] == (401, 200) and sorted(n for _, n in sizes[1:6]) == [1, 200, 200, 200, 200]
     train(docs, ["toxic"], max_rows=100)
-    assert 60 < sizes[12][0] < 140
+    assert 40 < sizes[12][0] < 100  # a sixth of the 401 different texts

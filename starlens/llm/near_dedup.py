@@ -126,7 +126,7 @@ def _sign(units: np.ndarray, owner: np.ndarray, n: int, coordinates: int) -> np.
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated similarity from four bits per coordinate, of which one in 16 agrees by chance."""
-    return ((a == b).mean(axis=-1) - 1 / 16) / (1 - 1 / 16)
+    return (np.count_nonzero(a == b, axis=-1) / b.shape[-1] - 1 / 16) / (1 - 1 / 16)
 
 
 def _sketches(column: pd.Series) -> np.ndarray:

@@ -337,3 +337,52 @@ numbered AS (
 SELECT user_id, min(date) AS session_start, max(date) AS session_end, count(*) AS n_events
 FROM numbered GROUP BY user_id, session_no
 """
+
+# Users who rated five or more of the same businesses within 72 hours of each other, and all who reach them.
+COORDINATED_RATERS_SQL = """
+WITH RECURSIVE shared AS (
+    SELECT DISTINCT a.user_id AS u, b.user_id AS v, a.business_id
+    FROM app_ratings a JOIN app_ratings b ON a.business_id = b.business_id AND a.user_id <> b.user_id
+    WHERE abs(epoch_us(a.date) - epoch_us(b.date)) <= 72 * 3600 * 1000000::BIGINT
+),
+links AS (SELECT u, v FROM shared GROUP BY u, v HAVING count(*) >= 5),
+reached AS (SELECT u, v FROM links UNION SELECT r.u, l.v FROM reached r JOIN links l ON r.v = l.u),
+members AS (SELECT u, min(v) AS group_id, count(*) AS group_size FROM reached GROUP BY u HAVING count(*) >= 3)
+SELECT m.u AS user_id, group_id, group_size,
+       count(DISTINCT s.v) AS n_partners, count(DISTINCT s.business_id) AS n_businesses
+FROM members m JOIN links l ON l.u = m.u JOIN shared s ON s.u = l.u AND s.v = l.v
+GROUP BY ALL
+"""
+
+REVIEW_FEATURES_SQL = f"""WITH {CLASSIFIED_REVIEWS_CTE}, {CHECKIN_TIMES_CTE},
+friends AS (
+    SELECT u.user_id AS a, f.friend AS b FROM users u, unnest(u.friends) AS f(friend)
+    WHERE f.friend <> u.user_id AND f.friend IN (SELECT user_id FROM users)
+),
+both_ways AS (SELECT a, b FROM friends UNION SELECT b, a FROM friends),
+of_business AS (
+    SELECT r.review_id, count(*) AS n, avg(e.stars) AS mean
+    FROM clean r JOIN clean e ON e.business_id = r.business_id AND e.date < r.date GROUP BY 1
+),
+of_checkins AS (
+    SELECT r.review_id, count(*) AS n
+    FROM clean r JOIN checkin_times e ON e.business_id = r.business_id AND e.checkin_time < r.date GROUP BY 1
+),
+of_user AS (
+    SELECT r.review_id, count(*) AS n, avg(e.stars) AS mean
+    FROM clean r JOIN clean e ON e.user_id = r.user_id AND e.date < r.date GROUP BY 1
+),
+of_friends AS (
+    SELECT r.review_id, count(*) AS n, avg(e.stars) AS mean
+    FROM clean r JOIN both_ways f ON f.a = r.user_id
+    JOIN clean e ON e.user_id = f.b AND e.business_id = r.business_id AND e.date < r.date GROUP BY 1
+)
+SELECT r.review_id, r.stars,
+       coalesce(b.n, 0) AS business_n, b.mean AS business_mean, coalesce(c.n, 0) AS business_checkins,
+       coalesce(u.n, 0) AS user_n, u.mean AS user_mean, coalesce(f.n, 0) AS friends_n, f.mean AS friends_mean
+FROM clean r
+LEFT JOIN of_business b ON b.review_id = r.review_id
+LEFT JOIN of_checkins c ON c.review_id = r.review_id
+LEFT JOIN of_user u ON u.review_id = r.review_id
+LEFT JOIN of_friends f ON f.review_id = r.review_id
+"""

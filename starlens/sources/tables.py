@@ -74,6 +74,15 @@ TIPS_SCHEMA = T.StructType(
     ]
 )
 
+APP_RATINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("business_id", T.StringType()),
+        T.StructField("stars", T.DoubleType()),
+        T.StructField("date", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "rating_lines": RATING_LINES_SCHEMA,
     "review_dump_lines": REVIEW_DUMP_LINES_SCHEMA,
@@ -82,6 +91,7 @@ SCHEMAS = {
     "users": USERS_SCHEMA,
     "checkins": CHECKINS_SCHEMA,
     "tips": TIPS_SCHEMA,
+    "app_ratings": APP_RATINGS_SCHEMA,
 }
 
 

@@ -12,10 +12,10 @@ Candidates are then checked exactly: their common reviewers are counted by
 joins with the item-reviewer cells, so every returned pair carries its true
 J and no pair below the threshold is returned.
 
-All steps are aggregations and joins: the MinHash values are a ``min``
-combined map-side per (item, hash), band buckets are formed by grouping,
-candidate pairs by a self-join on the bucket key (salted, so one crowded
-bucket spreads over many tasks), and the exact check by joins on
+All steps are aggregations and joins: the MinHash values of an item are minima
+of one aggregation, combined map-side, so a reviewer is never copied per hash.
+Candidate pairs come from a self-join on the band and its values (salted, so one
+crowded bucket spreads over many tasks), and the exact check from joins on
 (item, reviewer).
 """
 
@@ -25,21 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.skew import salted_join
+from starlens.session import checkpoint
 
 BANDS, ROWS = 80, 3
 
 
 def minhash_signatures(cells: DataFrame, item: str, member: str, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``item, band, key``: one bucket key per item and band."""
-    n = bands * rows
-    hashed = cells.select(
-        item, F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"), member
-    ).withColumn("_h", F.xxhash64(F.col(member), F.col("_k")))
-    mins = hashed.groupBy(item, "_k").agg(F.min("_h").alias("_h"))
-    banded = mins.withColumn("band", (F.col("_k") / rows).cast("int"))
-    return banded.groupBy(item, "band").agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("_k", "_h")))).alias("key")
-    )
+    hashes = [F.min(F.xxhash64(F.col(member), F.lit(k))).alias(f"_{k}") for k in range(bands * rows)]
+    keys = [F.xxhash64(*[f"_{k}" for k in range(at, at + rows)]) for at in range(0, bands * rows, rows)]
+    return cells.groupBy(item).agg(*hashes).select(item, F.posexplode(F.array(*keys)).alias("band", "key"))
 
 
 def candidate_pairs(signatures: DataFrame, item: str) -> DataFrame:
@@ -83,9 +78,9 @@ def similar_items(
     ``memberships`` holds ``item, member`` rows (repeats allowed); items with
     fewer than ``min_size`` distinct members are left out.
     """
-    cells = memberships.select(item, member).distinct()
+    cells = checkpoint(memberships.select(item, member).distinct())
     sizes = cells.groupBy(item).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_size)
     cells = cells.join(sizes.select(item), item, "left_semi")
-    sigs = minhash_signatures(cells, item, member, bands, rows)
-    pairs = candidate_pairs(sigs, item)
+    signatures = checkpoint(minhash_signatures(cells, item, member, bands, rows))
+    pairs = checkpoint(candidate_pairs(signatures, item))
     return exact_jaccard(pairs, cells, sizes, item, member).where(F.col("jaccard") >= threshold)

@@ -317,7 +317,7 @@ def item_cf_top_n_recommendations(spark: SparkSession, tables_dir: str, n: int =
     graph = sim.full_similarity(cells, norms, U, I)
     edges = nb.symmetric_edges(nb.top_k_symmetric(graph, k))
     # Edge (i, j): j is a neighbour of i; cells of j vote for i.
-    votes = edges.select(F.col("neighbor").alias("_j"), F.col("item").alias("_i"), "w")
+    votes = checkpoint(edges.select(F.col("neighbor").alias("_j"), F.col("item").alias("_i"), "w"))
     c = cells.select(F.col(U).alias("_u"), F.col(I).alias("_j"), "cnt", "sum_dev")
     joined = salted_join(c, votes, ["_j"])
     agg = joined.groupBy("_u", "_i").agg(

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.texts import map_texts, text_udf
+from starlens.llm.texts import SLICE, map_texts, text_udf
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -68,7 +68,8 @@ def train(labelled: DataFrame, buckets: int = BUCKETS, smoothing: float = 0.5) -
         return out
 
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    counted = map_texts(rows, count, {"lang": "string", "bucket": "int", "n": "long"})
+    # A slice gives a row per bucket and language, so few large ones are better here.
+    counted = map_texts(rows, count, {"lang": "string", "bucket": "int", "n": "long"}, max_bytes=4 * SLICE)
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.zeros((buckets, len(languages)))
@@ -116,5 +117,5 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> Colum
         return {"lang_pred": langs, "score": scores}
 
     # Scoring takes a row of all languages per character.
-    max_chars = 8_000_000 // max(len(model.languages), 4)
+    max_chars = 4 * SLICE // max(len(model.languages), 4)
     return text_udf(work, {"lang_pred": "string", "score": "double"}, max_chars)(F.col(text))

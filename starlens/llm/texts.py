@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SLICE = 500_000  # texts that a Python worker handles at once: its arrays stay small and in the processor's cache
 
 _GAPS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _TO_SPACE = bytes.maketrans(_GAPS, b" " * len(_GAPS))
@@ -61,7 +62,7 @@ def map_texts(
     work: Callable[[pa.RecordBatch], dict],
     columns: dict[str, str],
     text: str = "text",
-    max_bytes: int = 2_000_000,
+    max_bytes: int = SLICE,
 ) -> DataFrame:
     """Apply ``work`` to the rows in slices of about ``max_bytes`` of text.
 
@@ -103,7 +104,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers.get("up", ())) < n:
-        size = 1 << max(21, (n - 1).bit_length())
+        size = 1 << max(20, (n - 1).bit_length())
         inverse = pow(_MULTIPLIER, -1, 1 << 64)
         for name, factor in (("up", _MULTIPLIER), ("down", inverse)):
             table = np.full(size, factor, np.uint64)
@@ -135,7 +136,7 @@ def hash_words(texts: list[str | None], first: int | None = None) -> tuple[np.nd
     return hashes, np.searchsorted(begins, text_starts)
 
 
-def text_udf(work: Callable[[list], dict], columns: dict[str, str], max_chars: int = 2_000_000):
+def text_udf(work: Callable[[list], dict], columns: dict[str, str], max_chars: int = SLICE):
     """A column function that turns a text column into a struct of ``columns``.
 
     ``work`` gets a list of texts (None for null) of about ``max_chars``

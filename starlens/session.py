@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -42,11 +43,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
     An eager checkpoint runs one job that computes the rows and a second one
     that writes them. Persisting ``df`` for that moment lets the write read
-    the computed blocks (spilling to disk when memory is short) instead of
-    running the plan a second time.
+    the computed blocks instead of running the plan a second time. The blocks
+    are read once, so they go to disk and leave the memory to the plan itself.
     """
     work_dir(df.sparkSession)
-    cached = df.persist()
+    cached = df.persist(StorageLevel.DISK_ONLY)
     try:
         return cached.checkpoint(eager=True)
     finally:

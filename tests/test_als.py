@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.operators import als
+from starlens.plans import model_jobs
 
 SCHEMA = T.StructType(
     [
@@ -62,3 +63,22 @@ def test_tied_businesses_are_all_candidates(spark):
     model = als.train_als(ratings, max_iter=3, blocks=2)
     found = als.top_n_unrated(model, ratings.select("user_idx", "business_idx"), n=10)
     assert {(r["user_idx"], r["business_idx"]) for r in found.collect()} == {(2, i) for i in range(2, 401)}
+
+
+def test_implicit_lists_hold_the_best_unseen_businesses(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    signals = model_jobs.implicit_signals(spark, tables).select("user_id", "business_id").collect()
+    seen = {}
+    for user, business in signals:
+        seen.setdefault(user, set()).add(business)
+    n_businesses = len({business for _, business in signals})
+    lists = {}
+    for row in model_jobs.implicit_als_recommendations(spark, tables).collect():
+        lists.setdefault(row["user_id"], []).append((row["rank"], -row["score"], row["business_id"]))
+    assert {user for user, own in seen.items() if len(own) < n_businesses} == set(lists)
+    for user, rows in lists.items():
+        rows.sort()
+        assert [rank for rank, _, _ in rows] == list(range(1, min(10, n_businesses - len(seen[user])) + 1))
+        order = [row[1:] for row in rows]
+        assert order == sorted(order)
+        assert not seen[user] & {business for _, _, business in rows}

@@ -39,3 +39,20 @@ F2_SYMMETRIC = {
 
 def frame(spark, rows):
     return spark.createDataFrame(rows, RATING_SCHEMA)
+
+
+def plan_metric(df, name):
+    """The values of a metric, such as ``numOutputRows``, of every step of the executed plan of ``df``."""
+    df.collect()
+    found, steps = [], [df._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        if step.metrics().contains(name):
+            found.append(step.metrics().apply(name).value())
+        children = step.children()
+        steps += [children.apply(i) for i in range(children.size())]
+    return found

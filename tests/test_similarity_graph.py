@@ -2,7 +2,9 @@
 
 import pytest
 
+from starlens.operators.similarity import item_similarity
 from starlens.plans import rating_jobs
+from tests.fixtures import plan_metric
 
 
 def test_graph_equals_the_jobs_graph(spark, data_dir):
@@ -17,3 +19,12 @@ def test_graph_equals_the_jobs_graph(spark, data_dir):
     got, want = by_pair(graph), by_pair(parts.similarity)
     assert got.keys() == want.keys() and want
     assert all(got[pair] == pytest.approx(want[pair], abs=1e-9) for pair in want)
+
+
+def test_pairs_are_shuffled_once(spark):
+    cells = spark.createDataFrame([("u", f"i{n:03}", 1, float(n % 5 - 2)) for n in range(200)], "user_id string, business_id string, cnt long, sum_dev double")
+    norms = spark.createDataFrame([(f"i{n:03}", float(n % 5)) for n in range(200)], "business_id string, norm double")
+    found = item_similarity(cells, norms)
+    rows = {(r.item_a, r.item_b): r.similarity for r in found.collect()}
+    assert len(rows) == 199 * 100 and rows["i001", "i003"] == -1 / 3 and rows["i000", "i003"] == 0
+    assert sum(plan_metric(found, "shuffleRecordsWritten")) < 1.5 * len(rows)

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators.evaluate import error_histogram, evaluation_report, prediction_errors, rmse
+from starlens.operators.predict import neighbor_evidence
 from starlens.plans.item_cf import item_cf_parts, run_item_cf, run_user_cf
-from tests.fixtures import F2_SYMMETRIC, F2_TEST, F2_TRAIN, F2_TRIANGULAR, frame
+from tests.fixtures import F2_SYMMETRIC, F2_TEST, F2_TRAIN, F2_TRIANGULAR, frame, plan_metric
 
 
 def _preds(df):
@@ -95,3 +96,18 @@ def test_user_cf_is_item_cf_transposed(spark):
     for key in a:
         assert a[key][0] == pytest.approx(b[key][0])
         assert a[key][1] == b[key][1].replace("item_mean", "user_mean")
+
+
+def test_evidence_of_popular_items_and_active_users_stays_small(spark):
+    # "hub" has 300 requests and 300 neighbours; "fan" has 300 requests and 300 ratings.
+    requests = [(f"u{n}", "hub") for n in range(300)] + [("fan", f"i{n}") for n in range(300)]
+    cells = [(f"u{n}", f"i{n}", 1, 0.5) for n in range(300)] + [("fan", f"j{n}", 2, 1.0) for n in range(300)]
+    edges = [("hub", f"i{n}", 0.5, 2) for n in range(300)] + [(f"i{n}", f"j{n}", -0.5, 1) for n in range(300)]
+    found = neighbor_evidence(
+        spark.createDataFrame(requests, "user_id string, business_id string"),
+        spark.createDataFrame(edges, "item string, neighbor string, w double, slots int"),
+        spark.createDataFrame(cells, "user_id string, business_id string, cnt long, sum_dev double"),
+    )
+    want = {(u, i): (1, 1.0, 0.5) if i == "hub" else (2, 1.0, -0.5) for u, i in requests}
+    assert {(r.user_id, r.business_id): tuple(r)[2:] for r in found.collect()} == want
+    assert max(plan_metric(found, "numOutputRows")) < 2000

@@ -8,31 +8,49 @@ from pyspark.sql import functions as F
 from starlens.operators.skew import salted_join
 from starlens.session import checkpoint
 
-DAY = 86_400_000_000  # microseconds
+YEAR = 365 * 86_400_000_000  # microseconds
 
 U, I = "user_id", "business_id"
 
 
-def totals_before(events: DataFrame, keys: list[str], at: str, values: list[str]) -> DataFrame:
+def totals_before(events: DataFrame, keys: list[str], at: str, values: list[str], span: int = YEAR) -> DataFrame:
     """``keys, at`` of every instant with events, and the sums of ``values`` over earlier events of the same keys.
 
     ``at`` is a time in microseconds; events without one count nowhere. Events of
-    one instant are not earlier than each other. Running sums are taken over the days of a
-    key and over the instants of a day, so that no task gets all events of a frequent key.
+    one instant are not earlier than each other. Running sums are taken over the spans of a
+    key and over the instants of a span, so that no task gets all events of a frequent key.
+    The events are shuffled once, by key and span.
     """
-    instants = events.where(F.col(at).isNotNull()).groupBy(*keys, at).agg(*[F.sum(v).alias(v) for v in values])
-    instants = instants.withColumn("_day", F.floor(F.col(at) / F.lit(DAY)))
-    days = instants.groupBy(*keys, "_day").agg(*[F.sum(v).alias(v) for v in values])
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    same_day = Window.partitionBy(*keys, "_day").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*keys, "_day", *[F.sum(v).over(earlier_days).alias(f"_{v}") for v in values])
-    instants = instants.select(*keys, "_day", at, *[F.sum(v).over(same_day).alias(v) for v in values])
+    place = F.floor(F.col(at) / F.lit(span)).alias("_span")
+    dealt = events.where(F.col(at).isNotNull()).select(*keys, place, at, *values).repartition(*keys, "_span")
+    instants = dealt.groupBy(*keys, "_span", at).agg(*[F.sum(v).alias(v) for v in values])
+    spans = dealt.groupBy(*keys, "_span").agg(*[F.sum(v).alias(v) for v in values])
+    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    same_span = Window.partitionBy(*keys, "_span").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(*keys, "_span", *[F.sum(v).over(earlier_spans).alias(f"_{v}") for v in values])
+    instants = instants.select(*keys, "_span", at, *[F.sum(v).over(same_span).alias(v) for v in values])
     zero = F.lit(0)
-    return instants.join(days, [*keys, "_day"]).select(
+    return instants.join(spans, [*keys, "_span"]).select(
         *keys, at, *[(F.coalesce(v, zero) + F.coalesce(f"_{v}", zero)).alias(v) for v in values]
     )
 
 
+def common_businesses(rated: DataFrame, friends: DataFrame) -> DataFrame:
+    """``user_id, friend, business_id`` for every business that two friends both reviewed, in both directions.
+
+    ``rated`` holds each user's businesses once. Of two friends, the one with
+    fewer businesses has them looked up among the other's.
+    """
+    counts = rated.groupBy(U).agg(F.count(F.lit(1)).alias("n"))
+    pairs = friends.select("user_a", "user_b")
+    for side in ("user_a", "user_b"):
+        pairs = pairs.join(counts.select(F.col(U).alias(side), F.col("n").alias(f"n_{side}")), side)
+    ends = F.struct(F.col("n_user_a").alias("n"), F.col("user_a").alias("id")), F.struct(F.col("n_user_b").alias("n"), F.col("user_b").alias("id"))
+    pairs = pairs.select(F.least(*ends)["id"].alias(U), F.greatest(*ends)["id"].alias("friend"))
+    common = salted_join(rated, pairs, [U]).join(rated.withColumnRenamed(U, "friend"), ["friend", I])
+    return common.select(U, "friend", I).unionByName(common.select(F.col("friend").alias(U), F.col(U).alias("friend"), I))
+
+
 def review_features(clean: DataFrame, checkin_times: DataFrame, friends: DataFrame) -> DataFrame:
     """Every clean review with what was known of its business, its user and the user's friends before it.
 
@@ -48,11 +66,8 @@ def review_features(clean: DataFrame, checkin_times: DataFrame, friends: DataFra
     )
     of_business = rated.drop(U).withColumn("checkins", F.lit(0)).unionByName(checkins)
 
-    both_ways = friends.select(F.col("user_a").alias(U), F.col("user_b").alias("friend")).unionByName(
-        friends.select(F.col("user_b").alias(U), F.col("user_a").alias("friend"))
-    )
-    of_friends = salted_join(rated.withColumnRenamed(U, "friend"), both_ways, ["friend"]).drop("friend")
-    of_friends = of_friends.join(rated.select(U, I).distinct(), [U, I], "left_semi")
+    of_friends = common_businesses(rated.select(U, I).distinct(), friends)
+    of_friends = of_friends.join(rated.withColumnRenamed(U, "friend"), ["friend", I]).drop("friend")
     asked = rated.select(U, I, "at", F.lit(0.0).alias("stars"), F.lit(0).alias("n"))
 
     found = reviews

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 Turn = tuple[str, str]
 CONTEXT_TURNS = 16
-HISTORY_CHARS = 50_000_000
 MARK = "\ue000"  # a character for private use
 
 # Strings with a meaning in chat templates: <|...|>, <s>, </s>, [INST] and [/INST].
@@ -84,9 +83,9 @@ def locate_text(template: Callable[[list[Turn]], str], before: list[Turn], turn:
 class _Conversation:
     """The turns of one conversation so far, and a digest of their spans."""
 
-    def __init__(self, template: Callable[[list[Turn]], str], context: int, history: int):
-        self.template, self.context, self.history = template, context, history
-        self.turns, self.recent, self.size, self.spans = [], [], 0, hashlib.sha256()
+    def __init__(self, template: Callable[[list[Turn]], str], context: int):
+        self.template, self.context = template, context
+        self.turns, self.recent, self.spans = [], [], hashlib.sha256()
 
     def add(self, turn: Turn) -> tuple[str, tuple[int | None, int | None], bool]:
         """The turn's span, its loss mask, and whether it rewrites earlier turns."""
@@ -95,19 +94,15 @@ class _Conversation:
         span, rewrites = locate_turn(self.template, self.recent, turn)
         mask = locate_text(self.template, self.recent, turn, span) if turn[0] == "assistant" else None
         self.recent.append(turn)
-        self.size += len(turn[0]) + len(turn[1])
-        if self.size > self.history:
-            self.turns = None
-        if self.turns is not None:
-            self.turns.append(turn)
-            self.spans.update(span.encode("utf-8", "surrogatepass"))
-            if len(self.turns).bit_count() == 1:
-                rewrites |= self.rewritten()
+        self.turns.append(turn)
+        self.spans.update(span.encode("utf-8", "surrogatepass"))
+        if len(self.turns).bit_count() == 1:
+            rewrites |= self.rewritten()
         return span, mask or (None, None), rewrites
 
     def rewritten(self) -> bool:
         """Whether the whole conversation renders to anything else than its spans."""
-        if not self.turns or len(self.turns) <= self.context:
+        if len(self.turns) <= self.context:
             return False  # every turn was rendered after all others
         whole = self.template(self.turns).encode("utf-8", "surrogatepass")
         return hashlib.sha256(whole).digest() != self.spans.digest()
@@ -117,7 +112,6 @@ def format_turns(
     conversations: DataFrame,
     template: Callable[[list[Turn]], str] = markup,
     context: int = CONTEXT_TURNS,
-    history: int = HISTORY_CHARS,
 ) -> DataFrame:
     """``conv_id, place, role, formatted, loss_start, loss_end, rewrites``: one row per turn.
 
@@ -126,9 +120,8 @@ def format_turns(
     turns of their own. The loss mask of an assistant's turn covers its text as
     the template renders it, in characters of ``formatted``; it is null for
     other turns. ``rewrites`` marks turns at which earlier ones were found to be rendered
-    differently than before. For conversations of over ``history`` characters,
-    which a template could hardly render at once, only recent turns are
-    compared from there on. A conversation's rows stay together in order.
+    differently than before; the turns of one conversation are kept in memory for that.
+    A conversation's rows stay together in order.
     Other columns are ignored; an empty table gives no rows.
     """
 
@@ -144,7 +137,7 @@ def format_turns(
             for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv_id != current:
                     end()
-                    current, place, conversation = conv_id, 0, _Conversation(template, context, history)
+                    current, place, conversation = conv_id, 0, _Conversation(template, context)
                 span, mask, rewrites = conversation.add((role, text))
                 rows.append((conv_id, place, role, span, *mask, rewrites))
                 place += 1

@@ -1,5 +1,7 @@
 """Factor-model checks: the least-squares law of ALS and unrated top-N lists."""
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,6 +67,24 @@ def test_tied_businesses_are_all_candidates(spark):
     assert {(r["user_idx"], r["business_idx"]) for r in found.collect()} == {(2, i) for i in range(2, 401)}
 
 
+def test_lists_are_complete_across_blocks(spark):
+    # Factors in quarters, so that items with different vectors often have the same score.
+    rng = np.random.default_rng(5)
+    users, items = (rng.integers(-4, 9, (size, 3)) / 4 for size in (40, 300))
+    rated = {(u, int(i)) for u in range(40) for i in rng.choice(300, 1 + 7 * u, replace=False)}
+    tables = [spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id int, features array<float>") for x in (users, items)]
+    model = SimpleNamespace(userFactors=tables[0], itemFactors=tables[1])
+    pairs = spark.createDataFrame(sorted(rated), "user_idx int, business_idx int")
+    want = set()
+    for u, scores in enumerate(users @ items.T):
+        left = [(float(s), i) for i, s in enumerate(scores) if (u, i) not in rated]
+        last = sorted((s for s, _ in left), reverse=True)[:5][-1]
+        want |= {(u, i, s) for s, i in left if s >= last}
+    for block_rows in (17, 50_000):
+        found = als.top_n_unrated(model, pairs, n=5, block_rows=block_rows)
+        assert {tuple(r) for r in found.collect()} == want
+
+
 def test_implicit_lists_hold_the_best_unseen_businesses(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     signals = model_jobs.implicit_signals(spark, tables).select("user_id", "business_id").collect()

@@ -1,5 +1,6 @@
 """Factor-model checks: the least-squares law of ALS and unrated top-N lists."""
 
+import time
 from types import SimpleNamespace
 
 import numpy as np
@@ -102,3 +103,24 @@ def test_implicit_lists_hold_the_best_unseen_businesses(spark, data_dir):
         order = [row[1:] for row in rows]
         assert order == sorted(order)
         assert not seen[user] & {business for _, _, business in rows}
+
+
+def _shuffles(spark):
+    """Numbers of the shuffles whose files lie on disk."""
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    files = env.blockManager().diskBlockManager().getAllFiles()
+    names = [files.apply(k).getName() for k in range(files.size())]
+    return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+
+def test_a_fit_does_not_leave_its_earlier_rounds_on_disk(spark):
+    ratings = spark.createDataFrame(_ratings(), SCHEMA)
+    before = _shuffles(spark)
+    model = als.train_als(ratings, rank=2, max_iter=20, blocks=2)
+    assert model.userFactors.count() == 14
+    for _ in range(50):  # files are deleted in the background
+        left = _shuffles(spark) - before
+        if len(left) <= 12:
+            break
+        time.sleep(0.2)
+    assert len(left) <= 12  # two for each round since the last checkpoint, and those of the ratings
